@@ -1,0 +1,60 @@
+"""Approximate frequent items with mergeable Misra-Gries summaries.
+
+Each partition summarises its items with at most ``k`` counters: it counts its
+items exactly, then subtracts the ``(k+1)``-th largest count from every counter
+and keeps the positive ones.  The summaries of all partitions are added up by
+item (a shuffle of at most ``k`` rows per partition) and reduced the same way
+once more.  Every estimate is then a lower bound of the true count and falls
+short by at most ``N / (k + 1)`` for ``N`` items in total (Agarwal et al.,
+"Mergeable Summaries", 2012), whatever the number of partitions.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterator
+
+import pandas as pd
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+
+def misra_gries(items: DataFrame, item: str, k: int) -> tuple[DataFrame, int]:
+    """Frequent items of a column as ``(item, est)``, and the number of items.
+
+    Each partition is summarised in ``k`` counters; the item total travels with
+    the summaries as one extra row per partition, so the data is read once.
+    """
+    schema = f"{item} string, est long"
+
+    def reduce_summary(counts: pd.Series) -> pd.Series:
+        if len(counts) <= k:
+            return counts
+        cut = counts.nlargest(k + 1).iloc[-1]
+        reduced = counts - cut
+        return reduced[reduced > 0]
+
+    def summarise(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        total = None
+        seen = 0
+        for batch in batches:
+            seen += len(batch)
+            counts = batch[item].value_counts()
+            total = counts if total is None else total.add(counts, fill_value=0)
+            if len(total) > 4 * k:
+                total = reduce_summary(total)
+        if total is None:
+            return
+        total = reduce_summary(total)
+        out = pd.DataFrame({item: total.index.astype(object), "est": total.to_numpy().astype("int64")})
+        # The partition's item count rides along under a NULL item.
+        yield pd.concat([out, pd.DataFrame({item: [None], "est": [seen]})], ignore_index=True)
+
+    partial = items.select(item).where(F.col(item).isNotNull()).mapInPandas(summarise, schema)
+    # At most k + 1 rows per input partition reach this shuffle.
+    merged = partial.groupBy(item).agg(F.sum("est").alias("est")).persist()
+    n_items = merged.where(F.col(item).isNull()).agg(F.sum("est")).first()[0] or 0
+    counters = merged.where(F.col(item).isNotNull())
+    # The global (k+1)-th largest counter, from a bounded top-k.
+    cut_rows = counters.orderBy(F.col("est").desc()).limit(k + 1).collect()
+    cut = cut_rows[-1]["est"] if len(cut_rows) > k else 0
+    return counters.select(item, (F.col("est") - F.lit(cut)).alias("est")).where(F.col("est") > 0), int(n_items)
