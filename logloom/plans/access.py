@@ -71,7 +71,10 @@ def parse_access_ips(access_lines: DataFrame) -> DataFrame:
 
 
 def access_points(access_lines: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
-    """Well-formed access lines as ``(line_id, ip_num, *keep)``; malformed lines skipped."""
+    """Well-formed access lines as ``(line_id, ip_num, *keep)``; malformed lines skipped.
+
+    ``line_id`` is kept when the input has one (plain text streams do not).
+    """
     f = split_fields("value", "|")
     ip = field(f, ACCESS_IP_FIELD)
     extra = []
@@ -82,8 +85,9 @@ def access_points(access_lines: DataFrame, keep: tuple[str, ...] = ()) -> DataFr
         extra.append(
             F.concat_ws("-", F.substring(t, 1, 4), F.substring(t, 5, 2), F.substring(t, 7, 2)).alias("day")
         )
+    ident = [c for c in ("line_id",) if c in access_lines.columns]
     return (
-        access_lines.select("line_id", ipv4_to_long(ip).alias("ip_num"), *extra)
+        access_lines.select(*ident, ipv4_to_long(ip).alias("ip_num"), *extra)
         .where(F.col("ip_num").isNotNull())
     )
 

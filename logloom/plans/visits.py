@@ -28,11 +28,14 @@ PATH_FIELD = 3
 
 
 def parse_visit_urls(visit_lines: DataFrame) -> DataFrame:
-    """Every line with ``subject``, ``teacher`` and ``valid``; malformed lines flagged."""
+    """Every line with ``subject``, ``teacher`` and ``valid``; malformed lines flagged.
+
+    ``line_id`` is kept when the input has one (plain text streams do not).
+    """
     f = split_fields("value", "/")
     valid = F.coalesce(F.size(f) >= VISIT_MIN_FIELDS, F.lit(False))
     return visit_lines.select(
-        "line_id",
+        *[c for c in ("line_id",) if c in visit_lines.columns],
         F.when(valid, F.substring_index(field(f, HOST_FIELD), ".", 1)).alias("subject"),
         F.when(valid, field(f, PATH_FIELD)).alias("teacher"),
         valid.alias("valid"),
@@ -55,12 +58,14 @@ def subject_teacher_counts(visit_lines: DataFrame) -> DataFrame:
     return visits(visit_lines).groupBy("subject", "teacher").agg(F.count(F.lit(1)).alias("cnts"))
 
 
-BY_COUNT = [F.col("cnts").desc(), F.col("teacher")]
+def by_count() -> list:
+    """Most visited first, then teacher in code-point order."""
+    return [F.col("cnts").desc(), F.col("teacher")]
 
 
 def top_teachers_per_subject(visit_lines: DataFrame, n: int = 2) -> DataFrame:
     """The ``n`` most visited teachers of each subject, ties broken by teacher."""
-    ranked = top_n_per_group(subject_teacher_counts(visit_lines), ["subject"], BY_COUNT, n)
+    ranked = top_n_per_group(subject_teacher_counts(visit_lines), ["subject"], by_count(), n)
     return ranked.select("subject", "teacher", "cnts", "rk")
 
 
@@ -74,7 +79,7 @@ def top_teachers_job(spark: SparkSession, input_path: str, output_path: str, n:
     try:
         malformed = parsed.where(~F.col("valid")).count()
         counts = parsed.where("valid").groupBy("subject", "teacher").agg(F.count(F.lit(1)).alias("cnts"))
-        result = top_n_per_group(counts, ["subject"], BY_COUNT, n).select("subject", "teacher", "cnts", "rk")
+        result = top_n_per_group(counts, ["subject"], by_count(), n).select("subject", "teacher", "cnts", "rk")
         shown = []
         fan_out(
             result,
@@ -108,7 +113,7 @@ def write_teacher_ranked_lists(ranked: DataFrame, path: str) -> None:
 
 def teacher_positions(visit_lines: DataFrame) -> DataFrame:
     """Every (subject, teacher) with its count and 1-based place in its subject."""
-    return with_rank(subject_teacher_counts(visit_lines), ["subject"], BY_COUNT, "pos")
+    return with_rank(subject_teacher_counts(visit_lines), ["subject"], by_count(), "pos")
 
 
 def write_teacher_folders(positions: DataFrame, path: str, fmt: str = "json") -> None:
