@@ -41,6 +41,25 @@ def split_fields(c: Column | str, delimiter: str) -> Column:
     )
 
 
+def split_field(c: Column | str, delimiter: str, index: int) -> Column:
+    """Field ``index`` of :func:`split_fields`, NULL when absent, without building the array.
+
+    Long lines (query strings of thousands of characters) are only scanned, so
+    taking one field stays cheap.
+    """
+    if len(delimiter) != 1:
+        raise ValueError("split_field takes a single-character delimiter")
+    c = _col(c)
+    stripped = F.rtrim(c, F.lit(delimiter))
+    delimiters = F.length(stripped) - F.length(F.replace(stripped, F.lit(delimiter), F.lit("")))
+    value = F.substring_index(F.substring_index(stripped, delimiter, index + 1), delimiter, -1)
+    if index == 0:
+        present = ~((stripped == F.lit("")) & (c != F.lit("")))
+    else:
+        present = delimiters >= index
+    return F.when(present, value)
+
+
 def split_all(c: Column | str, delimiter: str) -> Column:
     """Split on a delimiter keeping every field, trailing empty ones included."""
     return F.split(_col(c), quote_regex(delimiter), -1)

@@ -11,8 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from logloom.functions.ip import ipv4_to_long
-from logloom.functions.text import field, is_ascii_digits, split_fields
+from logloom.functions.ip import ipv4_to_long, with_ipv4_number
+from logloom.functions.text import field, is_ascii_digits, split_field, split_fields
 
 # Label given to an address that falls in no rule range ("unknown").
 UNKNOWN_PROVINCE = "未知"
@@ -65,9 +65,8 @@ def rule_ranges(rule_lines: DataFrame) -> DataFrame:
 
 def parse_access_ips(access_lines: DataFrame) -> DataFrame:
     """Every access line with its IP text (field 1) and number (NULL when malformed)."""
-    f = split_fields("value", "|")
-    ip = field(f, ACCESS_IP_FIELD)
-    return access_lines.select("line_id", ip.alias("ip"), ipv4_to_long(ip).alias("ip_num"))
+    ip = split_field("value", "|", ACCESS_IP_FIELD)
+    return with_ipv4_number(access_lines.select("line_id", ip.alias("ip")), "ip", "ip_num")
 
 
 def access_points(access_lines: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
@@ -75,29 +74,29 @@ def access_points(access_lines: DataFrame, keep: tuple[str, ...] = ()) -> DataFr
 
     ``line_id`` is kept when the input has one (plain text streams do not).
     """
-    f = split_fields("value", "|")
-    ip = field(f, ACCESS_IP_FIELD)
+    ip = split_field("value", "|", ACCESS_IP_FIELD)
     extra = []
-    if "ip" in keep:
-        extra.append(ip.alias("ip"))
     if "day" in keep:
-        t = field(f, ACCESS_TIME_FIELD)
+        t = split_field("value", "|", ACCESS_TIME_FIELD)
         extra.append(
             F.concat_ws("-", F.substring(t, 1, 4), F.substring(t, 5, 2), F.substring(t, 7, 2)).alias("day")
         )
     ident = [c for c in ("line_id",) if c in access_lines.columns]
-    return (
-        access_lines.select(*ident, ipv4_to_long(ip).alias("ip_num"), *extra)
-        .where(F.col("ip_num").isNotNull())
-    )
+    texts = access_lines.select(*ident, ip.alias("_ip"), *extra)
+    numbered = with_ipv4_number(texts, "_ip", "ip_num").where(F.col("ip_num").isNotNull())
+    out = [*ident, "ip_num"]
+    if "ip" in keep:
+        out.append(F.col("_ip").alias("ip"))
+    if "day" in keep:
+        out.append("day")
+    return numbered.select(*out)
 
 
 def access_line_quarantine(access_lines: DataFrame) -> DataFrame:
     """Access lines whose IP field is missing or not a dotted number, with the reason."""
-    f = split_fields("value", "|")
-    ip = field(f, ACCESS_IP_FIELD)
+    ip = split_field("value", "|", ACCESS_IP_FIELD)
     reason = (
-        F.when(F.coalesce(F.size(f), F.lit(0)) < 2, F.lit("no_ip_field"))
+        F.when(ip.isNull(), F.lit("no_ip_field"))
         .when(ipv4_to_long(ip).isNull(), F.lit("bad_ip"))
     )
     return access_lines.select("line_id", "value", reason.alias("reason")).where(F.col("reason").isNotNull())
