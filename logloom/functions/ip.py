@@ -22,8 +22,10 @@ from pyspark.sql import functions as F
 
 from logloom.functions.text import ASCII_DIGITS, _col, split_fields
 
-# Dotted runs of ASCII digits, nothing else.
-DOTTED_DIGITS = r"\A[0-9]+(\.[0-9]+)*\z"
+# Dotted runs of ASCII digits, nothing else.  A part is at most 18 digits, so it
+# always fits a 64-bit number and the fold is never NULL for a well-formed address;
+# longer parts could not be converted by the classic tools either.
+DOTTED_DIGITS = r"\A[0-9]{1,18}(\.[0-9]{1,18})*\z"
 # Parts that can still reach the 64-bit result.
 LIVE_PARTS = 8
 
@@ -71,14 +73,17 @@ def ipv4_to_long(c: Column | str) -> Column:
     return fold_parts(ipv4_parts(c))
 
 
-def with_ipv4_number(df: DataFrame, ip: Column | str, out: str) -> DataFrame:
+def with_ipv4_number(df: DataFrame, ip: Column | str, out: str, drop_malformed: bool = False) -> DataFrame:
     """Add ``out`` = the folded number of ``ip``, splitting each address once.
 
     The parts are a column of their own in one projection and folded in the
     next; Spark keeps the two projections apart because merging them would
-    repeat the split.
+    repeat the split.  With ``drop_malformed`` rows whose address is malformed
+    are removed by a filter on the parts, which is cheap to push to the scan.
     """
     with_parts = df.withColumn("_ip_parts", ipv4_parts(ip))
+    if drop_malformed:
+        with_parts = with_parts.where(F.col("_ip_parts").isNotNull())
     return with_parts.withColumn(out, fold_parts("_ip_parts")).drop("_ip_parts")
 
 

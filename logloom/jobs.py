@@ -250,21 +250,21 @@ def _log(spark, base_dir):
 def load_weblog_days(spark, base_dir):
     """Every day's lines loaded into the day-partitioned log table, read back."""
     wh = fresh_warehouse(spark, fresh_dir(spark, "warehouse"))
-    wh.backfill(_t(spark, base_dir, "weblog_lines"))
+    wh.backfill(_t(spark, base_dir, "weblog_lines"), through="log")
     return wh.log_rows()
 
 
 def daily_active_users(spark, base_dir):
     """Last visit per user and day, kept in the day-partitioned active-user table."""
     wh = fresh_warehouse(spark, fresh_dir(spark, "warehouse"))
-    wh.backfill(_t(spark, base_dir, "weblog_lines"))
+    wh.backfill(_t(spark, base_dir, "weblog_lines"), through="active")
     return wh.active_rows()
 
 
 def daily_new_users(spark, base_dir):
     """New users of every day, kept in the day-partitioned new-user table."""
     wh = fresh_warehouse(spark, fresh_dir(spark, "warehouse"))
-    wh.backfill(_t(spark, base_dir, "weblog_lines"))
+    wh.backfill(_t(spark, base_dir, "weblog_lines"), through="new")
     return wh.new_rows()
 
 

@@ -20,7 +20,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from logloom.session import DEFAULT_BROADCAST_ROWS, broadcast_if_small
+from logloom.session import DEFAULT_BROADCAST_ROWS
 
 CANDIDATE_BITS = (4, 8, 12, 16, 20, 24, 28, 32, 40, 48, 56, 62)
 # Exploded rows allowed per interval (on top of a fixed allowance) when choosing bits.
@@ -39,19 +39,26 @@ def valid_ranges(ranges: DataFrame, start: str, end: str) -> DataFrame:
 
 def choose_bucket_bits(ranges: DataFrame, start: str, end: str) -> int:
     """Smallest candidate shift whose exploded interval count stays bounded."""
+    return plan_buckets(ranges, start, end)[0]
+
+
+def plan_buckets(ranges: DataFrame, start: str, end: str, bits: int | None = None) -> tuple[int, int]:
+    """The bucket shift to use and the number of exploded rows it gives, from one aggregate."""
     r = valid_ranges(ranges, start, end)
     aggs = [F.count(F.lit(1)).alias("n")]
-    for b in CANDIDATE_BITS:
+    candidates = CANDIDATE_BITS if bits is None else (bits,)
+    for b in candidates:
         width = F.shiftright(F.col(end), b) - F.shiftright(F.col(start), b) + F.lit(1)
         aggs.append(F.sum(width.cast("decimal(38,0)")).alias(f"b{b}"))
     row = r.agg(*aggs).first()
     n = row["n"] or 0
     bound = EXPANSION_PER_INTERVAL * n + EXPANSION_ALLOWANCE
-    for b in CANDIDATE_BITS:
-        total = row[f"b{b}"]
-        if total is None or total <= bound:
-            return b
-    return CANDIDATE_BITS[-1]
+    for b in candidates:
+        total = int(row[f"b{b}"] or 0)
+        if bits is not None or total <= bound:
+            return b, total
+    last = candidates[-1]
+    return last, int(row[f"b{last}"] or 0)
 
 
 def explode_buckets(ranges: DataFrame, start: str, end: str, bits: int, bucket_col: str) -> DataFrame:
@@ -78,10 +85,10 @@ def range_join(
     ``left_anti`` (points in no interval) or ``left_semi``.  Column names of the
     two sides must not clash.
     """
-    if bits is None:
-        bits = choose_bucket_bits(ranges, start, end)
+    bits, exploded_rows = plan_buckets(ranges, start, end, bits)
     exploded = explode_buckets(ranges, start, end, bits, "_range_bucket")
-    right = broadcast_if_small(exploded, broadcast_rows)
+    # The exploded row count is known exactly, so the broadcast needs no extra pass.
+    right = F.broadcast(exploded) if exploded_rows <= broadcast_rows else exploded
     left = points.withColumn("_point_bucket", F.shiftright(F.col(point), bits))
     cond = (
         (F.col("_point_bucket") == F.col("_range_bucket"))

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from logloom.functions.ip import ipv4_to_long, with_ipv4_number
+from logloom.functions.ip import ipv4_parts, with_ipv4_number
 from logloom.functions.text import field, is_ascii_digits, split_field, split_fields
 
 # Label given to an address that falls in no rule range ("unknown").
@@ -83,7 +83,7 @@ def access_points(access_lines: DataFrame, keep: tuple[str, ...] = ()) -> DataFr
         )
     ident = [c for c in ("line_id",) if c in access_lines.columns]
     texts = access_lines.select(*ident, ip.alias("_ip"), *extra)
-    numbered = with_ipv4_number(texts, "_ip", "ip_num").where(F.col("ip_num").isNotNull())
+    numbered = with_ipv4_number(texts, "_ip", "ip_num", drop_malformed=True)
     out = [*ident, "ip_num"]
     if "ip" in keep:
         out.append(F.col("_ip").alias("ip"))
@@ -97,6 +97,6 @@ def access_line_quarantine(access_lines: DataFrame) -> DataFrame:
     ip = split_field("value", "|", ACCESS_IP_FIELD)
     reason = (
         F.when(ip.isNull(), F.lit("no_ip_field"))
-        .when(ipv4_to_long(ip).isNull(), F.lit("bad_ip"))
+        .when(ipv4_parts(ip).isNull(), F.lit("bad_ip"))
     )
     return access_lines.select("line_id", "value", reason.alias("reason")).where(F.col("reason").isNotNull())

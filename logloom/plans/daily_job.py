@@ -97,19 +97,32 @@ class ActivityWarehouse:
 
     # Many days in one pass ---------------------------------------------
 
-    def backfill(self, lines: DataFrame, before: str | None = None) -> None:
-        """Process every day (or every day before ``before``) in one pass per table."""
+    STEPS = ("log", "active", "new", "history")
+
+    def backfill(self, lines: DataFrame, before: str | None = None, through: str = "history") -> None:
+        """Process every day (or every day before ``before``) in one pass per table.
+
+        ``through`` stops after the named table (``log``, ``active``, ``new`` or
+        ``history``) when the later ones are not needed.
+        """
+        last = self.STEPS.index(through)
         if before is not None:
             lines = lines.where(F.col("day") < before)
         overwrite_partitions(load_weblog(lines).select(*LOG_COLUMNS), self.web_log)
+        if last < 1:
+            return
         log = self.spark.table(self.web_log)
         if before is not None:
             log = log.where(F.col("day") < before)
         overwrite_partitions(daily_active(log), self.active)
+        if last < 2:
+            return
         active = self.spark.table(self.active)
         if before is not None:
             active = active.where(F.col("day") < before)
         overwrite_partitions(new_users(active), self.new)
+        if last < 3:
+            return
         overwrite_partitions(user_history(self.spark.table(self.new).where(
             F.col("day") < before if before is not None else F.lit(True))), self.history)
 
