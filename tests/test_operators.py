@@ -114,3 +114,33 @@ def test_misra_gries_error_bound(spark):
         true[w] = true.get(w, 0) + 1
     for w, c in true.items():
         assert c - n / (k + 1) <= est.get(w, 0) <= c
+
+
+def _plan(df) -> str:
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
+def test_top_n_per_group_limits_before_the_shuffle(spark):
+    from logloom.operators.ranking import top_n_per_group
+
+    df = spark.createDataFrame([("a", i) for i in range(50)], "g string, n long")
+    plan = _plan(top_n_per_group(df, ["g"], [F.col("n").desc()], 2))
+    assert "WindowGroupLimit" in plan
+
+
+def test_first_per_key_is_an_aggregate_not_a_window(spark):
+    from logloom.functions.ordering import desc
+    from logloom.operators.ranking import first_per_key
+
+    df = spark.createDataFrame([("k", "t1", "x")], "k string, t string, v string")
+    plan = _plan(first_per_key(df, ["k"], [desc("t")], ["t", "v"]))
+    assert "Window" not in plan and "Aggregate" in plan
+
+
+def test_traffic_plan_has_no_python_and_no_nested_loop(spark, small_dir):
+    from logloom.plans import traffic
+    from logloom.sources.tables import read_table
+
+    df = traffic.province_traffic(read_table(spark, small_dir, "access_lines"), read_table(spark, small_dir, "ip_rule_lines"))
+    plan = _plan(df)
+    assert "NestedLoop" not in plan and "Python" not in plan and "ArrowEval" not in plan
