@@ -88,7 +88,7 @@ def with_ipv4_number(df: DataFrame, ip: Column | str, out: str, drop_malformed:
 
 
 def ipv4_to_long_general(c: Column | str) -> Column:
-    """The same fold written only with ``aggregate``; the reference for tests."""
+    """The same fold written only with ``aggregate``; tests check the fast form against it."""
     parts = split_fields(_col(c), ".")
     well_formed = F.forall(parts, lambda p: p.rlike(ASCII_DIGITS))
     return F.when(well_formed, _fold_general(parts))
