@@ -78,14 +78,16 @@ def range_join(
     how: str = "left",
     bits: int | None = None,
     broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
+    plan: tuple[int, int] | None = None,
 ) -> DataFrame:
     """Join each point to every interval with ``start <= point <= end`` (bounds inclusive).
 
     ``how`` is ``inner``, ``left`` (misses keep NULL interval columns),
     ``left_anti`` (points in no interval) or ``left_semi``.  Column names of the
-    two sides must not clash.
+    two sides must not clash.  ``plan`` is a ``(bits, exploded_rows)`` pair from
+    :func:`plan_buckets` for callers that already computed it.
     """
-    bits, exploded_rows = plan_buckets(ranges, start, end, bits)
+    bits, exploded_rows = plan if plan is not None else plan_buckets(ranges, start, end, bits)
     exploded = explode_buckets(ranges, start, end, bits, "_range_bucket")
     # The exploded row count is known exactly, so the broadcast needs no extra pass.
     right = F.broadcast(exploded) if exploded_rows <= broadcast_rows else exploded
@@ -107,6 +109,7 @@ def overlapping_pairs(
     end: str,
     same: list[str] | None = None,
     bits: int | None = None,
+    plan: tuple[int, int] | None = None,
 ) -> DataFrame:
     """Pairs ``(a, b)`` with ``a < b`` whose inclusive intervals share an integer.
 
@@ -119,7 +122,7 @@ def overlapping_pairs(
     same = same or [start, end]
     r = valid_ranges(ranges, start, end).select(id_col, start, end, *[c for c in same if c not in (start, end)])
     pts = r.select(*[F.col(c).alias(f"p_{c}") for c in r.columns])
-    hits = range_join(pts, r, f"p_{start}", start, end, how="inner", bits=bits)
+    hits = range_join(pts, r, f"p_{start}", start, end, how="inner", bits=bits, plan=plan)
     hits = hits.where(F.col(f"p_{id_col}") != F.col(id_col))
     differs = F.lit(False)
     for c in same:
@@ -134,11 +137,21 @@ def overlapping_pairs(
     )
 
 
-def assert_disjoint(ranges: DataFrame, start: str, end: str, label: str, bits: int | None = None) -> None:
-    """Fail when two distinct intervals overlap, which would make a lookup ambiguous."""
+def assert_disjoint(
+    ranges: DataFrame,
+    start: str,
+    end: str,
+    label: str,
+    bits: int | None = None,
+    plan: tuple[int, int] | None = None,
+) -> None:
+    """Fail when two distinct intervals overlap, which would make a lookup ambiguous.
+
+    ``plan`` may be passed when ``ranges`` already holds distinct intervals.
+    """
     distinct = valid_ranges(ranges, start, end).select(start, end, label).distinct()
     keyed = distinct.withColumn("_rid", F.monotonically_increasing_id())
-    pairs = overlapping_pairs(keyed, "_rid", start, end, same=[start, end, label], bits=bits)
+    pairs = overlapping_pairs(keyed, "_rid", start, end, same=[start, end, label], bits=bits, plan=plan)
     if not pairs.isEmpty():
         raise OverlappingRangesError(
             "distinct ranges overlap, so a point could get more than one label"
@@ -164,11 +177,10 @@ def range_lookup(
     A point in no interval gets ``default``.
     """
     dim = valid_ranges(ranges, start, end).select(start, end, label).distinct()
-    if bits is None:
-        bits = choose_bucket_bits(dim, start, end)
+    plan = plan_buckets(dim, start, end, bits)
     if check_disjoint:
-        assert_disjoint(dim, start, end, label, bits)
-    joined = range_join(points, dim, point, start, end, "left", bits, broadcast_rows)
+        assert_disjoint(dim, start, end, label, plan=plan)
+    joined = range_join(points, dim, point, start, end, "left", broadcast_rows=broadcast_rows, plan=plan)
     out = joined.drop(start, end)
     if default is not None:
         out = out.withColumn(label, F.coalesce(F.col(label), F.lit(default)))
