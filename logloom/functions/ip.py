@@ -22,10 +22,11 @@ from pyspark.sql import functions as F
 
 from logloom.functions.text import ASCII_DIGITS, _col, split_fields
 
-# Dotted runs of ASCII digits, nothing else.  A part is at most 18 digits, so it
-# always fits a 64-bit number and the fold is never NULL for a well-formed address;
-# longer parts could not be converted by the classic tools either.
-DOTTED_DIGITS = r"\A[0-9]{1,18}(\.[0-9]{1,18})*\z"
+# Dotted runs of ASCII digits, nothing else.
+DOTTED_DIGITS = r"\A[0-9]+(\.[0-9]+)*\z"
+# A part that may not fit a signed 64-bit number.  An address with a part that
+# really doesn't fit can't be converted and counts as malformed.
+LARGE_PART = r"[1-9][0-9]{18}"
 # Parts that can still reach the 64-bit result.
 LIVE_PARTS = 8
 
@@ -46,9 +47,9 @@ def ipv4_parts(c: Column | str) -> Column:
     ip = _col(c)
     stripped = F.rtrim(ip, F.lit("."))
     only_dots = (stripped == F.lit("")) & (ip != F.lit(""))
-    return F.when(only_dots, F.array().cast("array<string>")).when(
-        stripped.rlike(DOTTED_DIGITS), F.split(stripped, r"\.", -1)
-    )
+    parts = F.split(stripped, r"\.", -1)
+    fits = ~stripped.rlike(LARGE_PART) | F.forall(parts, lambda p: p.try_cast("long").isNotNull())
+    return F.when(only_dots, F.array().cast("array<string>")).when(stripped.rlike(DOTTED_DIGITS) & fits, parts)
 
 
 def fold_parts(parts: Column | str) -> Column:

@@ -20,12 +20,21 @@ from pyspark.sql import functions as F
 ASCII_DIGITS = r"\A[0-9]+\z"
 
 
+# Characters with a meaning of their own in a regex.
+REGEX_MARKS = ".$|()[{^?*+\\"
+
+
 def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
 def quote_regex(literal: str) -> str:
-    """Java regex that matches ``literal`` exactly."""
+    """Java regex that matches ``literal`` exactly.
+
+    The JVM splits on one plain or backslash-escaped character without its regex engine.
+    """
+    if len(literal) == 1:
+        return "\\" + literal if literal in REGEX_MARKS else literal
     return "\\Q" + literal + "\\E"
 
 

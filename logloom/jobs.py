@@ -9,6 +9,7 @@ under the session's shared checkpoint folder and return what they read back.
 from __future__ import annotations
 
 import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -17,7 +18,8 @@ from logloom.operators.sampling import bernoulli_sample
 from logloom.plans import access, activity, students, traffic, visits, words
 from logloom.plans.daily_job import fresh_warehouse
 from logloom.session import fresh_dir
-from logloom.sources.tables import read_table
+from logloom.sources.tables import read_table, table_path
+from logloom.sources.warehouse import create_database
 
 # Parameters of the standard reports.
 TOP_TEACHERS = 2
@@ -188,9 +190,12 @@ def partition_tags(spark, base_dir):
 
 
 def average_age_by_sex(spark, base_dir):
-    """Reads the students catalog table (registered here as a view over the folder)."""
-    _t(spark, base_dir, "students").createOrReplaceTempView("students")
-    return students.average_age_by_sex(spark, "students")
+    """Reads a catalog table of students, made here over the folder's file."""
+    database = f"school_{uuid.uuid4().hex[:10]}"
+    create_database(spark, database, fresh_dir(spark, "school"))
+    table = f"{database}.students"
+    spark.sql(f"CREATE TABLE {table} USING parquet LOCATION '{table_path(base_dir, 'students')}'")
+    return students.average_age_by_sex(spark, table)
 
 
 def sort_students(spark, base_dir):

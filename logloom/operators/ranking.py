@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from logloom.functions.ordering import SortKey, order_struct
+from logloom.session import checkpointed
 
 
 def _cols(cols: Sequence[str | Column]) -> list[Column]:
@@ -58,24 +59,22 @@ def global_position(df: DataFrame, order_by: Sequence[Column], pos_col: str = "p
     """1-based place of every row in a total order, computed in parallel.
 
     A window without ``partitionBy`` would pull all rows into one task.  Instead
-    rows are range-partitioned and sorted, each partition's size is counted,
-    and the place is the partition's offset plus the row's place inside it.
+    rows are range-partitioned and sorted once and fixed in a reliable checkpoint:
+    a second sort could draw other partition bounds.  The place is the number of
+    rows in earlier partitions plus the row's place in its own, which Spark's
+    increasing ids hold in their lower 33 bits.
     """
-    sorted_df = df.orderBy(*order_by).withColumn("_part", F.spark_partition_id())
-    sizes = sorted_df.groupBy("_part").agg(F.count(F.lit(1)).alias("_size"))
-    offsets = sizes.withColumn(
-        "_offset",
-        F.coalesce(
-            F.sum("_size").over(Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)),
-            F.lit(0),
-        ),
-    ).select("_part", "_offset")
+    fixed = checkpointed(df.orderBy(*order_by))
+    numbered = fixed.withColumn("_id", F.monotonically_increasing_id()).withColumn("_part", F.shiftright("_id", 33))
+    sizes = numbered.groupBy("_part").agg(F.count(F.lit(1)).alias("_size"))
+    earlier = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sizes.select("_part", F.coalesce(F.sum("_size").over(earlier), F.lit(0)).alias("_offset"))
     # One row per partition: safe to broadcast whatever the data size.
-    ranked = with_rank(sorted_df, ["_part"], list(order_by), "_local")
+    local = F.col("_id").bitwiseAND(F.lit((1 << 33) - 1))
     return (
-        ranked.join(F.broadcast(offsets), "_part")
-        .withColumn(pos_col, (F.col("_offset") + F.col("_local")).cast("long"))
-        .drop("_part", "_offset", "_local")
+        numbered.join(F.broadcast(offsets), "_part")
+        .withColumn(pos_col, F.col("_offset") + local + 1)
+        .drop("_part", "_offset", "_id")
     )
 
 

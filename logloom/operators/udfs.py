@@ -19,7 +19,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from logloom.operators.range_join import assert_disjoint, valid_ranges
-from logloom.session import count_at_most
 
 DEFAULT_MAX_RANGES = 5_000_000
 
@@ -36,7 +35,7 @@ def register_range_lookup(
 ):
     """Register ``name(point) -> label`` over disjoint inclusive ranges; return the UDF."""
     dim = valid_ranges(ranges, start, end).select(start, end, label).distinct()
-    if count_at_most(dim, max_ranges) > max_ranges:
+    if dim.count() > max_ranges:
         raise ValueError(f"more than {max_ranges} ranges: use the range join instead of a broadcast function")
     assert_disjoint(dim, start, end, label)
     pdf = dim.orderBy(start).toPandas()

@@ -8,8 +8,8 @@ belongs to the day it arrived in.
 
 A user's *daily active* row is their last visit of the day: the greatest
 ``access_time`` as text (NULL last), ties broken by ``ip`` then ``url`` ascending
-(NULL last).  It is picked with a map-side-combinable aggregate rather than a
-window, so the crawler that owns a tenth of the log never lands whole in one
+(NULL last).  Each task keeps only its first row per user and day before the
+shuffle, so the crawler that owns a tenth of the log never lands whole in one
 task.  A daily active row is *new* when its uid has no active row on an earlier
 day; a NULL uid never matches anything, so its row is new every day.
 """
@@ -19,12 +19,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from logloom.functions.ordering import asc, desc
 from logloom.functions.text import field, hive_null, is_ascii_digits, split_all
-from logloom.operators.ranking import first_per_key, top_n_per_group
+from logloom.operators.ranking import top_n_per_group
 
 LOG_COLUMNS = ["ip", "uid", "access_time", "url", "day"]
-LAST_VISIT = [desc("access_time"), asc("ip"), asc("url")]
 TIME_PATTERN = r"\A[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z"
 
 
@@ -42,8 +40,8 @@ def load_weblog(lines: DataFrame) -> DataFrame:
 
 def daily_active(log: DataFrame) -> DataFrame:
     """One row per (day, uid): the user's last visit of the day."""
-    picked = first_per_key(log, ["day", "uid"], LAST_VISIT, ["ip", "access_time", "url"])
-    return picked.select(*LOG_COLUMNS)
+    last_visit = [F.desc_nulls_last("access_time"), F.asc_nulls_last("ip"), F.asc_nulls_last("url")]
+    return top_n_per_group(log, ["day", "uid"], last_visit, 1).select(*LOG_COLUMNS)
 
 
 def flag_new(active: DataFrame) -> DataFrame:

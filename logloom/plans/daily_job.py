@@ -108,23 +108,32 @@ class ActivityWarehouse:
         last = self.STEPS.index(through)
         if before is not None:
             lines = lines.where(F.col("day") < before)
-        overwrite_partitions(load_weblog(lines).select(*LOG_COLUMNS), self.web_log)
+        overwrite_partitions(load_weblog(lines).select(*LOG_COLUMNS), self.web_log, "day")
         if last < 1:
             return
         log = self.spark.table(self.web_log)
         if before is not None:
             log = log.where(F.col("day") < before)
-        overwrite_partitions(daily_active(log), self.active)
+        overwrite_partitions(daily_active(log), self.active, "day")
         if last < 2:
             return
         active = self.spark.table(self.active)
         if before is not None:
             active = active.where(F.col("day") < before)
-        overwrite_partitions(new_users(active), self.new)
+        overwrite_partitions(new_users(active), self.new, "day", stale=self._known(self.new, "day", before))
         if last < 3:
             return
-        overwrite_partitions(user_history(self.spark.table(self.new).where(
-            F.col("day") < before if before is not None else F.lit(True))), self.history)
+        fresh = self.spark.table(self.new)
+        if before is not None:
+            fresh = fresh.where(F.col("day") < before)
+        known = self._known(self.history, "first_day", before)
+        overwrite_partitions(user_history(fresh), self.history, "first_day", stale=known)
+
+    def _known(self, table: str, column: str, before: str | None) -> DataFrame:
+        """The partitions that ``table`` had so far, up to ``before``."""
+        names = [r[0].split("=", 1)[1] for r in self.spark.sql(f"SHOW PARTITIONS {table}").collect()]
+        names = [(n,) for n in names if before is None or n < before]
+        return self.spark.createDataFrame(names, f"{column} string")
 
     # Reading back ------------------------------------------------------
 

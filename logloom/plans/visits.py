@@ -49,8 +49,8 @@ def visits(visit_lines: DataFrame) -> DataFrame:
 
 def visit_quarantine(visit_lines: DataFrame) -> DataFrame:
     """Malformed visit lines with their line id, kept aside."""
-    parsed = parse_visit_urls(visit_lines).where(~F.col("valid")).select("line_id")
-    return parsed.join(visit_lines, "line_id")
+    well_formed = F.coalesce(F.size(split_fields("value", "/")) >= VISIT_MIN_FIELDS, F.lit(False))
+    return visit_lines.where(~well_formed)
 
 
 def subject_teacher_counts(visit_lines: DataFrame) -> DataFrame:
@@ -122,7 +122,7 @@ def write_teacher_folders(positions: DataFrame, path: str, fmt: str = "json") ->
 
 
 def read_teacher_folders(spark: SparkSession, path: str, fmt: str = "json") -> DataFrame:
-    schema = "teacher string, cnts bigint, pos bigint, subject string"
+    schema = "subject string, teacher string, cnts bigint, pos bigint"
     reader = spark.read.format(fmt).schema(schema)
     return reader.load(path).select("subject", "teacher", "cnts", "pos")
 

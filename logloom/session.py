@@ -25,6 +25,8 @@ def shared_dir(spark: SparkSession) -> str:
     """
     path = spark.conf.get(CHECKPOINT_CONF, None)
     if not path:
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError(f"set {CHECKPOINT_CONF} to a folder that all executors share")
         path = tempfile.mkdtemp(prefix="logloom-")
         spark.conf.set(CHECKPOINT_CONF, path)
     spark.sparkContext.setCheckpointDir(path)
@@ -40,18 +42,13 @@ def fresh_dir(spark: SparkSession, name: str) -> str:
     return path
 
 
-def count_at_most(df: DataFrame, limit: int) -> int:
-    """Row count of ``df`` capped at ``limit + 1``: a cheap bound check."""
-    return df.limit(limit + 1).count()
-
-
 def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
     """Hint a broadcast only when the table is proven to hold at most ``max_rows``.
 
     Larger tables are returned unchanged so the planner shuffles both sides on
     the join key instead of shipping an unbounded table to every executor.
     """
-    if count_at_most(df, max_rows) <= max_rows:
+    if df.count() <= max_rows:
         return F.broadcast(df)
     return df
 

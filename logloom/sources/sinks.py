@@ -44,15 +44,17 @@ def write_per_key(
 ) -> None:
     """Write one folder per value of ``key`` with rows in ``order`` inside it.
 
-    The folders are ``<path>/<key>=<value>``, so they read back as a table
-    partitioned by ``key``.  Rows are clustered by key with a hash shuffle and
-    sorted within each task; each task writes its keys' files in that order.
+    The folders are ``<path>/folder=<value>``.  The key also stays in the rows, as a
+    folder's name can't tell an empty key from NULL.  Rows are dealt out by ranges
+    of key and order, so several tasks share a large key, and its files follow
+    each other in that order.
     """
     (
-        df.repartition(key)
+        df.withColumn("folder", F.col(key))
+        .repartitionByRange(F.col(key), *order)
         .sortWithinPartitions(F.col(key), *order)
         .write.mode(mode)
-        .partitionBy(key)
+        .partitionBy("folder")
         .format(fmt)
         .save(path)
     )

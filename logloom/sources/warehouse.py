@@ -9,10 +9,12 @@ leaves every other day untouched.
 from __future__ import annotations
 
 import re
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+OVERWRITE_MODE = "spark.sql.sources.partitionOverwriteMode"
 _NAME = re.compile(r"\A[A-Za-z_][A-Za-z0-9_]*\Z")
 _PARTITION_VALUE = re.compile(r"\A[0-9A-Za-z_\-:./ ]+\Z")
 
@@ -59,9 +61,25 @@ def overwrite_partition(df: DataFrame, table: str, column: str, value: str, view
     spark.catalog.dropTempView(view)
 
 
-def overwrite_partitions(df: DataFrame, table: str) -> None:
-    """Replace exactly the partitions present in ``df`` (columns in table order)."""
-    df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").insertInto(table)
+def overwrite_partitions(df: DataFrame, table: str, column: str, stale: DataFrame | None = None) -> None:
+    """Replace exactly the partitions present in ``df`` (columns in table order).
+
+    ``stale`` may name, in ``column``, partitions that were computed anew as well:
+    those for which ``df`` has no rows are emptied.  Other partitions stay as they are.
+    """
+    spark = df.sparkSession
+    # insertInto takes the mode from the session, not from the writer's options.
+    mode = spark.conf.get(OVERWRITE_MODE)
+    spark.conf.set(OVERWRITE_MODE, "dynamic")
+    try:
+        df.write.insertInto(table, overwrite=True)
+    finally:
+        spark.conf.set(OVERWRITE_MODE, mode)
+    if stale is not None:
+        # One value per partition; only those without any row are gone over.
+        empty = spark.createDataFrame([], spark.table(table).drop(column).schema)
+        for row in stale.select(column).distinct().join(df.select(column).distinct(), column, "left_anti").collect():
+            overwrite_partition(empty, table, column, row[0], f"_empty_{uuid.uuid4().hex[:8]}")
 
 
 def append(df: DataFrame, table: str) -> None:
