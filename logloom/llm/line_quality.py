@@ -131,9 +131,12 @@ def common_line_cuts(docs: DataFrame, limits: QualityLimits) -> DataFrame:
 
 
 def _with_cuts(judged: DataFrame, docs: DataFrame, limits: QualityLimits) -> DataFrame:
-    """Join ``judged`` (doc_id, text_key, source, word_chars, ...) with the cuts of its documents.
+    """Join ``judged`` (doc_id, text_key, source, word_chars, base_failed) with the cuts of its documents.
 
-    Adds cut_lines, cut_chars and ``depleted``.
+    Adds cut_lines, cut_chars and ``kept``.  A text that fails on its own may lose less
+    than nothing.  So one comparison of both sides of the join decides; a filter on
+    the left side alone would be moved below the measures and compute them again
+    within their own lambdas.
     """
     cuts = staged(common_line_cuts(docs, limits), "line-cuts").select(
         F.col("doc_id").alias("cut_doc"),
@@ -145,8 +148,8 @@ def _with_cuts(judged: DataFrame, docs: DataFrame, limits: QualityLimits) -> Dat
     same = F.col("text_key").eqNullSafe(F.col("cut_text")) & F.col("doc_id").eqNullSafe(F.col("cut_doc"))
     joined = judged.join(cuts, same & F.col("source").eqNullSafe(F.col("cut_source")), "left")
     cut_chars = F.coalesce("cut", F.lit(0))
-    allowed = limits.max_cut_share * F.greatest("word_chars", F.lit(1))
-    return joined.withColumns({"cut_chars": cut_chars, "depleted": cut_chars > allowed}).drop(
+    allowed = F.when(F.col("base_failed"), -1.0).otherwise(limits.max_cut_share * F.greatest("word_chars", F.lit(1)))
+    return joined.withColumns({"cut_chars": cut_chars, "kept": cut_chars <= allowed}).drop(
         "cut_doc", "cut_text", "cut_source", "cut"
     )
 
@@ -160,16 +163,16 @@ def quality_report(docs: DataFrame, limits: QualityLimits = QualityLimits()) ->
     measures = text_measures(docs, limits, "doc_id", "source", text_key().alias("text_key"))
     names = [c for c in measures.columns if c != "carried"]
     judged = _with_cuts(measures.select("carried.*", *names), docs, limits)
-    return judged.select("doc_id", *names, (~F.col("base_failed") & ~F.col("depleted")).alias("kept"), "cut_chars")
+    return judged.select("doc_id", *names, "kept", "cut_chars")
 
 
 def keep_good_texts(docs: DataFrame, limits: QualityLimits = QualityLimits()) -> DataFrame:
     """The documents that pass, without their common lines; all columns stay as they are."""
     measures = text_measures(docs, limits, F.struct("*").alias("row"), text_key().alias("text_key"))
-    judged = measures.where(~F.col("base_failed")).select(
-        "carried.row", "carried.text_key", "carried.row.doc_id", "carried.row.source", "word_chars"
+    judged = measures.select(
+        "carried.row", "carried.text_key", "carried.row.doc_id", "carried.row.source", "word_chars", "base_failed"
     )
-    kept = _with_cuts(judged, docs, limits).where(~F.col("depleted"))
+    kept = _with_cuts(judged, docs, limits).where("kept")
     text = F.col("row.text")
     common = lambda line: F.coalesce(F.array_contains("cut_lines", line_key(line)), F.lit(False))
     remaining = F.array_join(F.filter(F.split(text, "\n"), lambda line: ~common(line)), "\n")
