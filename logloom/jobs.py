@@ -18,7 +18,7 @@ from logloom.operators.sampling import bernoulli_sample
 from logloom.plans import access, activity, students, traffic, visits, words
 from logloom.plans.daily_job import fresh_warehouse
 from logloom.session import fresh_dir
-from logloom.sources.tables import read_table, table_path
+from logloom.sources.tables import read_table, read_text_lines, table_path
 from logloom.sources.warehouse import create_database
 
 # Parameters of the standard reports.
@@ -64,6 +64,13 @@ def teacher_ranked_lists(spark, base_dir):
     return ranked
 
 
+def teacher_ranked_lists_text(spark, base_dir):
+    """The text lines written for the ranked lists, as read back from their files."""
+    out = os.path.join(fresh_dir(spark, "ranked_lists"), "text")
+    visits.write_teacher_ranked_lists(visits.teacher_ranked_lists(_t(spark, base_dir, "visit_urls")), out)
+    return read_text_lines(spark, out)
+
+
 def teacher_counts_per_subject_folders(spark, base_dir):
     """Counts written to one folder per subject, read back as a partitioned table."""
     positions = visits.teacher_positions(_t(spark, base_dir, "visit_urls"))

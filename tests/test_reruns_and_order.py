@@ -71,3 +71,14 @@ def test_subject_folders_keep_empty_and_large_subjects(spark):
 def test_quarantined_visits_keep_their_line(spark):
     lines = spark.createDataFrame([(1, "http://a.x.test/t"), (2, "nothing"), (3, None)], "line_id long, value string")
     assert sorted(r.line_id for r in visits.visit_quarantine(lines).collect()) == [2, 3]
+
+
+def test_ranked_list_lines(spark):
+    urls = ["http://ui.x.test//"] + ["http://py.x.test/bob"] * 3 + ["http://py.x.test/ann?a=1"] * 3 + ["http://ui.x.test//q"]
+    lines = spark.createDataFrame(list(enumerate(urls)), "line_id long, value string")
+    out = fresh_dir(spark, "lists") + "/out"
+    visits.write_teacher_ranked_lists(visits.teacher_ranked_lists(lines), out)
+    assert sorted(r.value for r in spark.read.text(out).collect()) == [
+        "(py,List((ann?a=1,3), (bob,3)))",
+        "(ui,List((,1)))",
+    ]
