@@ -2,37 +2,29 @@
 
 * :func:`upsert_daily_active` merges each micro-batch into the daily active
   table keyed by ``(day, uid)``: a key's row is replaced when the incoming visit
-  ranks higher.  The merge picks the first row per key under the last-visit
-  order over the batch and the stored rows of the touched days, which is
+  ranks higher.  Picking the first row per key under the last-visit order is
   idempotent, so a replayed batch leaves the table unchanged.
-* :func:`stream_new_users` keeps, per uid, the first day it was seen and its
-  best row of that day in the checkpointed state store; NULL uids are never
-  matched, so each day's NULL-uid row is its own key.
+* :func:`stream_new_users` keeps, per uid, its best row of the first day it was
+  seen in the checkpointed state store; NULL uids are never matched, so each
+  day's NULL-uid row is its own key.
 """
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.errors import AnalysisException
 
-from logloom.functions.ordering import desc
+from logloom.functions.ordering import asc, desc
 from logloom.operators.ranking import first_per_key
 from logloom.plans.activity import LOG_COLUMNS, daily_active, load_weblog
-from logloom.session import shared_dir
+from logloom.streaming.batch_table import BatchTable
 from logloom.streaming.sources import run_until_caught_up
 
 LOG_SCHEMA = "ip string, uid string, access_time string, url string, day string"
 
 
-def _stored_rows(spark: SparkSession, path: str) -> DataFrame | None:
-    """The table's rows, or None before its first write."""
-    try:
-        return spark.read.schema(LOG_SCHEMA).parquet(path).select(*LOG_COLUMNS)
-    except AnalysisException:
-        return None
+def active_table(path: str) -> BatchTable:
+    return BatchTable(path, LOG_SCHEMA, daily_active, partition_by=["day"])
 
 
 def upsert_daily_active(
@@ -42,36 +34,30 @@ def upsert_daily_active(
     processing_time: str | None = None,
 ):
     """Merge streamed ``(day, value)`` click lines into the day-partitioned active table."""
+    table = active_table(table_path)
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        incoming = daily_active(load_weblog(batch))
-        stored = _stored_rows(spark, table_path)
-        if stored is not None:
-            touched = stored.join(incoming.select("day").distinct(), "day", "left_semi")
-            candidates = touched.unionByName(incoming)
-        else:
-            candidates = incoming
-        shared_dir(spark)
-        # Materialise the merged days before overwriting the table they were read from.
-        merged = daily_active(candidates).checkpoint(eager=True)
-        (
-            merged.write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("day")
-            .parquet(table_path)
-        )
+        table.add(daily_active(load_weblog(batch)), batch_id)
 
     writer = lines.writeStream.foreachBatch(merge).option("checkpointLocation", checkpoint)
     return run_until_caught_up(writer, processing_time)
 
 
 def read_daily_active(spark: SparkSession, table_path: str) -> DataFrame:
-    return spark.read.schema(LOG_SCHEMA).parquet(table_path).select(*LOG_COLUMNS)
+    return active_table(table_path).read(spark).select(*LOG_COLUMNS)
+
+
+NEW_USER_SCHEMA = "uid string, slot string, ip string, access_time string, url string, day string"
+
+
+def _first_visits(rows: DataFrame) -> DataFrame:
+    """Per uid (and per day's NULL uid) the last visit of its first day."""
+    order = [asc("day"), desc("access_time"), asc("ip"), asc("url")]
+    return first_per_key(rows, ["uid", "slot"], order, ["ip", "access_time", "url", "day"])
 
 
-NEW_USER_STATE = "first_day string, ip string, access_time string, url string"
-NEW_USER_OUTPUT = "slot string, ip string, uid string, access_time string, url string, day string"
+def new_user_table(path: str) -> BatchTable:
+    return BatchTable(path, NEW_USER_SCHEMA, _first_visits)
 
 
 def stream_new_users(
@@ -80,55 +66,23 @@ def stream_new_users(
     checkpoint: str,
     processing_time: str | None = None,
 ):
-    """New users of each day as click lines stream in; updated rows written per batch."""
+    """New users of each day as click lines stream in; updated rows written per batch.
+
+    The state is a built-in aggregate, so a crawler's rows shrink to one per task
+    before they are shuffled.
+    """
     rows = load_weblog(lines).withColumn(
         "slot", F.when(F.col("uid").isNull(), F.col("day")).otherwise(F.lit(""))
     )
-
-    def fold(key, batches, state):
-        import pandas as pd
-
-        uid, slot = key
-        cols = ["ip", "access_time", "url", "day"]
-        parts = [pdf[cols] for pdf in batches]
-        if state.exists:
-            first_day, ip, access_time, url = state.get
-            parts.append(pd.DataFrame({"ip": [ip], "access_time": [access_time], "url": [url], "day": [first_day]}))
-        seen = pd.concat(parts, ignore_index=True)
-        new_first = seen["day"].min()
-        today = seen[seen["day"] == new_first]
-        best = today.sort_values(
-            ["access_time", "ip", "url"], ascending=[False, True, True], na_position="last", kind="mergesort"
-        ).iloc[0]
-        before = state.get if state.exists else None
-        after = (new_first, best["ip"], best["access_time"], best["url"])
-        after = tuple(None if pd.isna(v) else v for v in after)
-        if after != before:
-            state.update(after)
-            yield pd.DataFrame(
-                {
-                    "slot": [slot],
-                    "ip": [after[1]],
-                    "uid": [uid],
-                    "access_time": [after[2]],
-                    "url": [after[3]],
-                    "day": [after[0]],
-                }
-            )
-
-    folded = rows.groupBy("uid", "slot").applyInPandasWithState(
-        fold, NEW_USER_OUTPUT, NEW_USER_STATE, "update", "NoTimeout"
+    writer = (
+        _first_visits(rows)
+        .writeStream.outputMode("update")
+        .foreachBatch(new_user_table(output_dir).add)
+        .option("checkpointLocation", checkpoint)
     )
-
-    def per_batch(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(os.path.join(output_dir, f"batch_id={batch_id}"))
-
-    writer = folded.writeStream.outputMode("update").foreachBatch(per_batch).option("checkpointLocation", checkpoint)
     return run_until_caught_up(writer, processing_time)
 
 
 def read_new_users(spark: SparkSession, output_dir: str) -> DataFrame:
-    """The latest new-user row of every uid (and of every day's NULL uid)."""
-    updates = spark.read.schema(NEW_USER_OUTPUT + ", batch_id long").parquet(output_dir)
-    latest = first_per_key(updates, ["uid", "slot"], [desc("batch_id")], ["ip", "access_time", "url", "day"])
-    return latest.select(*LOG_COLUMNS)
+    """The new-user row of every uid (and of every day's NULL uid)."""
+    return new_user_table(output_dir).read(spark).select(*LOG_COLUMNS)

@@ -15,11 +15,11 @@ twice changes nothing.
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from logloom.streaming.batch_table import BatchTable
+
 
 class CounterStore:
     """Adds ``(key, delta)`` rows of one batch to counters, at most once per batch id."""
@@ -31,19 +31,21 @@ class CounterStore:
         raise NotImplementedError
 
 
+def _sums(increments: DataFrame) -> DataFrame:
+    return increments.groupBy("key").agg(F.sum("delta").alias("delta"))
+
+
 class BatchLogCounterStore(CounterStore):
-    """Counters kept as per-batch increment logs in a shared folder."""
+    """Counters kept as per-batch increments in a shared folder, merged from time to time."""
 
     def __init__(self, path: str):
-        self.path = path
+        self.table = BatchTable(path, "key string, delta long", _sums)
 
     def apply(self, increments: DataFrame, batch_id: int) -> None:
-        target = os.path.join(self.path, f"batch_id={batch_id}")
-        increments.select("key", F.col("delta").cast("long")).write.mode("overwrite").parquet(target)
+        self.table.add(increments.select("key", F.col("delta").cast("long")), batch_id)
 
     def read(self, spark: SparkSession) -> DataFrame:
-        logs = spark.read.schema("key string, delta long, batch_id long").parquet(self.path)
-        return logs.groupBy("key").agg(F.sum("delta").alias("value"))
+        return self.table.read(spark).withColumnRenamed("delta", "value")
 
 
 # Increment KEYS[1] by ARGV[1] unless this key already saw batch ARGV[2] or a later one.

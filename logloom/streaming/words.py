@@ -15,9 +15,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logloom.functions.ordering import desc
 from logloom.functions.text import tokens
-from logloom.operators.ranking import first_per_key
+from logloom.streaming.batch_table import BatchTable
 from logloom.streaming.sources import run_until_caught_up
 from logloom.streaming.store import CounterStore
 
@@ -131,8 +130,16 @@ def counter_store_word_counts(
     return run_until_caught_up(writer, processing_time)
 
 
-PRODUCER_STATE = "records long, words long"
-PRODUCER_OUTPUT = "msg_key string, records long, words long"
+PRODUCER_SCHEMA = "msg_key string, records long, words long"
+
+
+def _latest_totals(rows: DataFrame) -> DataFrame:
+    """Totals only grow, so a producer's greatest ones are its latest."""
+    return rows.groupBy("msg_key").agg(F.max("records").alias("records"), F.max("words").alias("words"))
+
+
+def producer_table(path: str) -> BatchTable:
+    return BatchTable(path, PRODUCER_SCHEMA, _latest_totals)
 
 
 def words_per_producer(
@@ -143,32 +150,21 @@ def words_per_producer(
 ):
     """Per producer key (NULL one key), records and words folded batch by batch.
 
-    A user state function gets only the keys with new data in a batch and
-    folds them into the key's stored state; each batch's updated keys are
-    written under its batch id.
+    Totals are kept in state.  A batch sums its records per task before the
+    shuffle, so a busy producer travels as a few rows, and only the keys with new
+    data are updated and written.
     """
-    rows = distinct_records(records).select("msg_key", F.size(tokens("value")).alias("n_words"))
-
-    def fold(key, batches, state):
-        import pandas as pd
-
-        n_records, n_words = state.get if state.exists else (0, 0)
-        for pdf in batches:
-            n_records += len(pdf)
-            n_words += int(pdf["n_words"].sum())
-        state.update((n_records, n_words))
-        yield pd.DataFrame({"msg_key": [key[0]], "records": [n_records], "words": [n_words]})
-
-    folded = rows.groupBy("msg_key").applyInPandasWithState(
-        fold, PRODUCER_OUTPUT, PRODUCER_STATE, "update", "NoTimeout"
+    totals = (
+        distinct_records(records)
+        .groupBy("msg_key")
+        .agg(
+            F.count(F.lit(1)).alias("records"),
+            F.coalesce(F.sum(F.size(tokens("value"))), F.lit(0)).cast("long").alias("words"),
+        )
     )
-
-    def per_batch(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(os.path.join(output_dir, f"batch_id={batch_id}"))
-
     writer = (
-        folded.writeStream.outputMode("update")
-        .foreachBatch(per_batch)
+        totals.writeStream.outputMode("update")
+        .foreachBatch(producer_table(output_dir).add)
         .option("checkpointLocation", checkpoint)
     )
     return run_until_caught_up(writer, processing_time)
@@ -176,6 +172,4 @@ def words_per_producer(
 
 def read_producer_state(spark: SparkSession, output_dir: str) -> DataFrame:
     """The latest state of every producer key."""
-    updates = spark.read.schema(PRODUCER_OUTPUT + ", batch_id long").parquet(output_dir)
-    latest = first_per_key(updates, ["msg_key"], [desc("batch_id")], ["records", "words"])
-    return latest.select("msg_key", "records", "words")
+    return producer_table(output_dir).read(spark)
