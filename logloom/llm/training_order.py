@@ -152,7 +152,8 @@ def training_order(
 
     stride = length * np.dtype(TOKEN_TYPE).itemsize
     per_shard = max(1, shard_bytes // stride)
-    placed = sequences.join(starts, "part").withColumn("slot", slot_of(F.col("first") + F.col("number")))
+    # One row for each partition of the input: small enough to send to every task.
+    placed = sequences.join(F.broadcast(starts), "part").withColumn("slot", slot_of(F.col("first") + F.col("number")))
     return (
         placed.withColumn("shard", F.floor(F.col("slot") / per_shard).cast("int"))
         .select("shard", "slot", (F.col("slot") % per_shard * stride).alias("byte_offset"), "doc_ids", "tokens")
