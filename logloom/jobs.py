@@ -15,11 +15,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from logloom.operators.layout import tag_partition
 from logloom.operators.sampling import bernoulli_sample
-from logloom.plans import access, activity, students, traffic, visits, words
+from logloom.plans import access, activity, clicks, students, traffic, visits, words
 from logloom.plans.daily_job import fresh_warehouse
 from logloom.session import fresh_dir
-from logloom.sources.tables import read_table, read_text_lines, table_path
-from logloom.sources.warehouse import create_database
+from logloom.sources.tables import numbered_lines, read_table, read_text_lines, table_path
+from logloom.sources.warehouse import create_database, create_table
 
 # Parameters of the standard reports.
 TOP_TEACHERS = 2
@@ -115,6 +115,17 @@ def province_traffic(spark, base_dir):
     return result
 
 
+def province_traffic_text(spark, base_dir):
+    """The text lines written for the requests per province, in file order."""
+    out = os.path.join(fresh_dir(spark, "province_traffic"), "text")
+    traffic.write_province_traffic(traffic.province_traffic(*_traffic_inputs(spark, base_dir)), out)
+    return numbered_lines(spark, out)
+
+
+def partition_ip_counts(spark, base_dir):
+    return traffic.partition_ip_counts(_t(spark, base_dir, "access_lines"))
+
+
 def province_traffic_join(spark, base_dir):
     return traffic.province_traffic_join(*_traffic_inputs(spark, base_dir))
 
@@ -326,3 +337,36 @@ def top_urls_per_day(spark, base_dir):
 
 def weblog_hourly_traffic(spark, base_dir):
     return activity.weblog_hourly_traffic(_log(spark, base_dir))
+
+
+def user_sessions(spark, base_dir):
+    return clicks.user_sessions(_t(spark, base_dir, "weblog_lines"))
+
+
+def page_flow(spark, base_dir):
+    return clicks.page_flow(_t(spark, base_dir, "weblog_lines"))
+
+
+def daily_users_by_province(spark, base_dir):
+    return clicks.daily_users_by_province(_t(spark, base_dir, "weblog_lines"), _t(spark, base_dir, "ip_rule_lines"))
+
+
+def weblog_by_access_day(spark, base_dir):
+    """The log table written anew by day of access, beside the one loaded by file."""
+    location = fresh_dir(spark, "warehouse")
+    wh = fresh_warehouse(spark, location)
+    wh.backfill(_t(spark, base_dir, "weblog_lines"), through="log")
+    table = f"{wh.db}.web_log_by_access"
+    clicks.rebuild_by_access_day(wh.log_rows(), wh.web_log, table, os.path.join(location, "web_log_by_access"))
+    return spark.table(table).select(*activity.LOG_COLUMNS)
+
+
+def weblog_load_audit(spark, base_dir):
+    """The audit table after the days before RUN_DAY, and then all days, were gone over."""
+    location = fresh_dir(spark, "warehouse")
+    table = f"{fresh_warehouse(spark, location).db}.load_audit"
+    create_table(spark, table, clicks.AUDIT_SCHEMA, os.path.join(location, "load_audit"))
+    lines = _t(spark, base_dir, "weblog_lines")
+    clicks.append_load_audit(lines.where(lines["day"] < RUN_DAY), table)
+    clicks.append_load_audit(lines, table)
+    return spark.table(table)

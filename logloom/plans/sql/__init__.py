@@ -12,7 +12,7 @@ from pathlib import Path
 
 _HERE = Path(__file__).parent
 _INCLUDE = re.compile(r"\{\{(\w+)\}\}")
-FRAGMENTS = {"split_rules", "split_access", "split_visits", "split_roster", "split_words", "load_weblog"}
+FRAGMENTS = {"split_rules", "split_access", "split_visits", "split_roster", "split_words", "load_weblog", "timed_clicks"}
 
 
 def _read(name: str) -> str:

@@ -9,10 +9,12 @@ address that owns a tenth of the log costs nothing extra.
 
 from __future__ import annotations
 
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logloom.functions.format import tuple_text
+from logloom.operators.layout import map_partitions_with_index
 from logloom.operators.range_join import overlapping_pairs, range_join, range_lookup
 from logloom.operators.ranking import top_n, top_n_per_group
 from logloom.operators.udfs import register_range_lookup
@@ -118,6 +120,20 @@ def requests_per_ip(access_lines: DataFrame) -> DataFrame:
     return parse_access_ips(access_lines).groupBy("ip").agg(F.count(F.lit(1)).alias("cnts"))
 
 
+def _count_addresses(index: int, lines: pd.DataFrame) -> pd.DataFrame:
+    counts = lines.groupby("ip", dropna=False).size().reset_index(name="cnts")
+    return counts.assign(part_id=index, ip=counts["ip"].astype(object).where(counts["ip"].notna(), None))
+
+
+def partition_ip_counts(access_lines: DataFrame) -> DataFrame:
+    """Lines per address within each partition of the log, to find where a busy address piles up."""
+    ips = parse_access_ips(access_lines).select("ip")
+    counted = map_partitions_with_index(ips, _count_addresses, "part_id int, ip string, cnts long")
+    totals = counted.groupBy("part_id", "ip").agg(F.sum("cnts").alias("cnts"))
+    key = F.concat_ws(" ", F.coalesce("ip", F.lit("null")), "part_id")
+    return totals.select("part_id", "ip", key.alias("pair_key"), "cnts")
+
+
 def top_provinces(access_lines: DataFrame, rule_lines: DataFrame, n: int = 20) -> DataFrame:
     """The ``n`` busiest provinces with their 1-based place."""
     traffic = province_traffic(access_lines, rule_lines)

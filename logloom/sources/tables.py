@@ -11,6 +11,9 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from logloom.operators.ranking import global_position
 
 
 def table_path(base_dir: str, name: str) -> str:
@@ -26,3 +29,14 @@ def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
 def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
     """Read text files (a file, folder or glob) as one ``value`` row per line."""
     return spark.read.text(path)
+
+
+def numbered_lines(spark: SparkSession, path: str) -> DataFrame:
+    """Text lines with ``pos``, their 1-based place over all files in name order."""
+    lines = spark.read.text(path).select(
+        "value",
+        F.col("_metadata.file_name").alias("file"),
+        F.col("_metadata.file_block_start").alias("block"),
+        F.monotonically_increasing_id().alias("line"),
+    )
+    return global_position(lines, [F.col("file"), F.col("block"), F.col("line")]).select("pos", "value")

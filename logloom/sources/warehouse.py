@@ -49,6 +49,11 @@ def create_table(
     spark.sql(f"CREATE TABLE IF NOT EXISTS {table} ({cols}) USING parquet{part} LOCATION '{location}'")
 
 
+def create_table_like(spark: SparkSession, table: str, like: str, location: str) -> None:
+    """An empty table with the columns and partitioning of ``like``."""
+    spark.sql(f"CREATE TABLE IF NOT EXISTS {table} LIKE {like} LOCATION '{location}'")
+
+
 def overwrite_partition(df: DataFrame, table: str, column: str, value: str, view: str) -> None:
     """Replace one static partition with ``df`` (``df`` holds the non-partition columns)."""
     spark = df.sparkSession

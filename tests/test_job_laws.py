@@ -136,3 +136,13 @@ def test_overlapping_rules_fail_the_lookup(spark, small_dir):
     )
     with pytest.raises(OverlappingRangesError):
         traffic.province_traffic(read_table(spark, small_dir, "access_lines"), rules).collect()
+
+
+def test_partition_counts_add_up_to_the_log(spark, small_dir):
+    counts = jobs.partition_ip_counts(spark, small_dir).collect()
+    per_ip = {}
+    for r in counts:
+        assert r.pair_key == f"{'null' if r.ip is None else r.ip} {r.part_id}"
+        per_ip[r.ip] = per_ip.get(r.ip, 0) + r.cnts
+    assert per_ip == {r.ip: r.cnts for r in jobs.requests_per_ip(spark, small_dir).collect()}
+    assert len({(r.part_id, r.ip) for r in counts}) == len(counts)
