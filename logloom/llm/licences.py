@@ -40,6 +40,8 @@ class LicenceIndex:
         reach = (2 - min_dice) / min_dice
         self.bounds = [(ceil(len(t) / reach), int(len(t) * reach)) for _, t in self.templates]
         self.longest = max((high for _, high in self.bounds), default=0)
+        # With repeats, a passage may be longer than any licence text by the same factor.
+        self.most_words = int(reach * max((len(_WORD.findall(t)) for ts in texts.values() for t in ts), default=0))
         self.known = frozenset().union(*(t for _, t in self.templates))
         # A match shares at least this part of a template's bigrams, so it holds one of any larger rest.
         self.needed: set[str] = set()
@@ -67,10 +69,12 @@ class LicenceIndex:
             if self.known.isdisjoint(own):
                 continue
             grams: set = set()
+            words = 0
             for last in range(first, len(sentences)):
                 _, end, more = sentences[last]
                 grams.update(more)
-                if len(grams) > self.longest:
+                words += len(more) + 1
+                if len(grams) > self.longest or words > self.most_words:
                     break
                 if best := self.best(grams):
                     found.append((-best[0], start, end, best[1]))

@@ -29,6 +29,7 @@ class WordMemo(dict):
 
     ``encode`` gives the ids of any text.  ``parted`` tells for two neighbouring
     characters whether no token ever holds both, so that "word." can reuse "word".
+    Long words aren't taken apart this way, as each mark takes a call of its own.
     When the memo is full, its words become the old generation, from which those
     still in use are taken over.
     """
@@ -42,7 +43,7 @@ class WordMemo(dict):
     def __missing__(self, word: str) -> bytes:
         ids = self.old.get(word)
         if ids is None:
-            if len(word) > 1 and self.parted(word[-2:]):
+            if 1 < len(word) <= MEMO_WORD_LENGTH and self.parted(word[-2:]):
                 mark = word[-1]
                 if mark not in self.marks:
                     self.marks[mark] = self.encode(mark).tobytes()

@@ -5,6 +5,7 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import sentencepiece
 from hypothesis import given, settings
@@ -51,6 +52,14 @@ def test_shortest_path_equals_merging(text):
     assert transducer.encode(" " + text).tolist() == library.encode(text) or not text
 
 
+@pytest.mark.parametrize("word", ["." * 5_000, "漢字" * 3_000, "a.,;" * 2_000, "x" * 5_000 + "!" * 2_000])
+def test_long_words_are_encoded_like_others(word, model):
+    library = sentencepiece.SentencePieceProcessor(model_proto=model)
+    text = f"before {word} after"
+    pieces = piece_encoding.encode_column(pa.array([text]), model)[0].as_py()
+    assert pieces["ids"] == library.encode(text) and pieces["exact"]
+
+
 def test_permutation_is_one_to_one():
     for size in (1, 2, 3, 5, 64, 1000, 4097):
         slots = training_order.permuted(np.arange(size), size, key=9)

@@ -1,6 +1,7 @@
 """Quality, near duplicates, personal data and licences against brute force on odd rows."""
 
 import random
+import time
 from collections import Counter
 
 import numpy as np
@@ -91,6 +92,16 @@ def test_personal_data_of_fixed_form(spark):
         assert got[i].base_sha256 == plain.digest(found)
 
 
+@pytest.mark.parametrize("unit", ["1", "a", "a@", "+1", "1.", "ab:", "(at) b", "the software.\n", " ", "-"])
+def test_long_unbroken_texts_take_linear_time(unit):
+    text = unit * (400_000 // len(unit)) + " 10.0.0.1"
+    start = time.process_time()
+    fixed, _ = personal_data.scan(text)
+    assert fixed[-1]["end"] == len(text)
+    assert licences.LicenceIndex(licences.LICENCE_TEXTS, 0.8).matches(text) == []
+    assert time.process_time() - start < 30
+
+
 def test_trusted_contexts_reveal_other_forms(spark, no_docs):
     # Numbers made up for the test.
     rows = [(i, f"please call me at +1 (555) 010-{1000 + i} today", "s") for i in range(12)]
