@@ -94,7 +94,7 @@ def text_measures(docs: DataFrame, limits: QualityLimits, *carried: Column | str
 
 
 def text_key() -> Column:
-    """Tells texts apart, also under a repeated doc_id."""
+    """Tells different texts apart."""
     return F.xxhash64("text")
 
 
@@ -104,54 +104,41 @@ def line_key(line: Column) -> Column:
     return F.when(plain != "", F.xxhash64(plain))
 
 
-def common_line_cuts(docs: DataFrame, limits: QualityLimits) -> DataFrame:
-    """For each document with common lines: their hashes and how many characters they take.
+def common_lines(docs: DataFrame, limits: QualityLimits) -> DataFrame:
+    """For each host with common lines: ``host``, and their hashes as ``common``.
 
     Copies of one text count once, so that a much copied document isn't taken for
-    a host's boilerplate.
+    a host's boilerplate.  A host's list is short: as each line stands in a given
+    share of its texts, there are at most 1 / share times as many as an average text has.
     """
-    lines = docs.select(
-        "doc_id", "source", text_key().alias("text_key"), F.explode(F.split("text", "\n")).alias("line")
-    ).select("doc_id", "source", "text_key", line_key(F.col("line")).alias("line"), F.length("line").alias("chars"))
-    lines = lines.where(F.col("line").isNotNull())
-    hosts = docs.groupBy("source").agg(F.countDistinct(text_key()).alias("texts"))
+    lines = docs.select("source", text_key().alias("text_key"), F.explode(F.split("text", "\n")).alias("line"))
+    lines = lines.withColumn("line", line_key(F.col("line"))).where(F.col("line").isNotNull())
+    hosts = docs.groupBy(F.col("source").alias("host")).agg(F.countDistinct(text_key()).alias("texts"))
     often = lines.groupBy("source", "line").agg(F.countDistinct("text_key").alias("holders"))
     often = often.where(F.col("holders") >= limits.line_texts)
-    common = staged(
-        often.join(hosts.withColumnRenamed("source", "host"), F.col("source").eqNullSafe(F.col("host")))
-        .where(F.col("holders") > limits.line_share * F.col("texts"))
-        .select("host", F.col("line").alias("common_line")),
-        "common-lines",
-    )
-    hits = lines.join(common, (F.col("line") == F.col("common_line")) & F.col("source").eqNullSafe(F.col("host")))
-    once = hits.groupBy("doc_id", "text_key", "source", "line").agg(F.sum("chars").alias("chars"), F.count("*").alias("n"))
-    return once.groupBy("doc_id", "text_key", "source").agg(
-        F.collect_list("line").alias("cut_lines"), F.sum("chars").alias("cut_chars")
+    common = often.join(hosts, F.col("source").eqNullSafe(F.col("host"))).where(
+        F.col("holders") > limits.line_share * F.col("texts")
     )
+    return staged(common.groupBy("host").agg(F.collect_list("line").alias("common")), "common-lines")
+
+
+def _is_common(line: Column) -> Column:
+    return F.coalesce(F.array_contains("common", line_key(line)), F.lit(False))
 
 
-def _with_cuts(judged: DataFrame, docs: DataFrame, limits: QualityLimits) -> DataFrame:
-    """Join ``judged`` (doc_id, text_key, source, word_chars, base_failed) with the cuts of its documents.
+def _with_cuts(judged: DataFrame, text: Column, docs: DataFrame, limits: QualityLimits) -> DataFrame:
+    """Join ``judged`` (source, word_chars, base_failed, ``text``) with the common lines of its hosts.
 
-    Adds cut_lines, cut_chars and ``kept``.  A text that fails on its own may lose less
+    Adds ``common``, cut_chars and ``kept``.  A text that fails on its own may lose less
     than nothing.  So one comparison of both sides of the join decides; a filter on
     the left side alone would be moved below the measures and compute them again
     within their own lambdas.
     """
-    cuts = staged(common_line_cuts(docs, limits), "line-cuts").select(
-        F.col("doc_id").alias("cut_doc"),
-        F.col("text_key").alias("cut_text"),
-        F.col("source").alias("cut_source"),
-        "cut_lines",
-        F.col("cut_chars").alias("cut"),
-    )
-    same = F.col("text_key").eqNullSafe(F.col("cut_text")) & F.col("doc_id").eqNullSafe(F.col("cut_doc"))
-    joined = judged.join(cuts, same & F.col("source").eqNullSafe(F.col("cut_source")), "left")
-    cut_chars = F.coalesce("cut", F.lit(0))
+    joined = judged.join(common_lines(docs, limits), F.col("source").eqNullSafe(F.col("host")), "left")
+    cut = F.aggregate(F.filter(F.split(text, "\n"), _is_common), F.lit(0).cast("long"), lambda n, line: n + F.length(line))
+    cut_chars = F.when(F.col("common").isNull() | text.isNull(), F.lit(0)).otherwise(cut)
     allowed = F.when(F.col("base_failed"), -1.0).otherwise(limits.max_cut_share * F.greatest("word_chars", F.lit(1)))
-    return joined.withColumns({"cut_chars": cut_chars, "kept": cut_chars <= allowed}).drop(
-        "cut_doc", "cut_text", "cut_source", "cut"
-    )
+    return joined.withColumns({"cut_chars": cut_chars, "kept": cut_chars <= allowed})
 
 
 def quality_report(docs: DataFrame, limits: QualityLimits = QualityLimits()) -> DataFrame:
@@ -160,21 +147,18 @@ def quality_report(docs: DataFrame, limits: QualityLimits = QualityLimits()) ->
     A null or empty text has no words and fails; a null source is a host of its
     own; repeated rows are judged alike; an empty table gives no rows.
     """
-    measures = text_measures(docs, limits, "doc_id", "source", text_key().alias("text_key"))
+    measures = text_measures(docs, limits, "doc_id", "source", "text")
     names = [c for c in measures.columns if c != "carried"]
-    judged = _with_cuts(measures.select("carried.*", *names), docs, limits)
+    judged = _with_cuts(measures.select("carried.*", *names), F.col("text"), docs, limits)
     return judged.select("doc_id", *names, "kept", "cut_chars")
 
 
 def keep_good_texts(docs: DataFrame, limits: QualityLimits = QualityLimits()) -> DataFrame:
     """The documents that pass, without their common lines; all columns stay as they are."""
-    measures = text_measures(docs, limits, F.struct("*").alias("row"), text_key().alias("text_key"))
-    judged = measures.select(
-        "carried.row", "carried.text_key", "carried.row.doc_id", "carried.row.source", "word_chars", "base_failed"
-    )
-    kept = _with_cuts(judged, docs, limits).where("kept")
+    measures = text_measures(docs, limits, F.struct("*").alias("row"))
+    judged = measures.select("carried.row", "carried.row.source", "word_chars", "base_failed")
     text = F.col("row.text")
-    common = lambda line: F.coalesce(F.array_contains("cut_lines", line_key(line)), F.lit(False))
-    remaining = F.array_join(F.filter(F.split(text, "\n"), lambda line: ~common(line)), "\n")
-    cleaned = F.when(F.col("cut_lines").isNull(), text).otherwise(remaining)
+    kept = _with_cuts(judged, text, docs, limits).where("kept")
+    remaining = F.array_join(F.filter(F.split(text, "\n"), lambda line: ~_is_common(line)), "\n")
+    cleaned = F.when(F.col("cut_chars") > 0, remaining).otherwise(text)
     return kept.select(*(cleaned.alias(c) if c == "text" else F.col("row")[c].alias(c) for c in docs.columns))
