@@ -225,6 +225,7 @@ def without_personal_data(docs: DataFrame) -> DataFrame:
 
     rows = docs.select(F.struct("*").alias("row"), "doc_id", F.xxhash64("text").alias("text_key"))
     same = F.col("doc_id").eqNullSafe(F.col("of_doc")) & (F.col("text_key") == F.col("of_text"))
-    joined = rows.join(spans, same, "left").select("row", "found")
+    # Both sides grow with the corpus, so neither is ever sent to all tasks.
+    joined = rows.join(spans.hint("merge"), same, "left").select("row", "found")
     text = redact(F.col("row.text"), F.col("found"))
     return joined.withColumn("clean", text).select(*(F.col("clean").alias(c) if c == "text" else F.col("row")[c].alias(c) for c in docs.columns))

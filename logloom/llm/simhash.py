@@ -237,6 +237,7 @@ def keep_one_of_each(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, radius
     found = near_duplicates(docs, shingle_words, radius)
     keepers = found.where(F.col("doc_id").eqNullSafe(F.col("component_id")))
     keepers = staged(keepers.groupBy(F.col("doc_id").alias("keeper")).agg(F.count("*").alias("rows")), "keepers")
-    kept = docs.select(F.struct("*").alias("row"), "doc_id").join(keepers, F.col("doc_id").eqNullSafe(F.col("keeper")))
+    # Both sides grow with the corpus, so neither is ever sent to all tasks.
+    kept = docs.select(F.struct("*").alias("row"), "doc_id").join(keepers.hint("merge"), F.col("doc_id").eqNullSafe(F.col("keeper")))
     repeated = kept.where("rows > 1").dropDuplicates(["doc_id"])
     return kept.where("rows = 1").union(repeated).select("row.*")
