@@ -59,16 +59,17 @@ def fingerprint(text: str | None, shingle_words: int = SHINGLE_WORDS) -> int:
 
 
 def fingerprints(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFrame:
-    """doc_id and ``fp``, the fingerprint's 64 bits as a signed number."""
+    """doc_id, row_no and ``fp``, the fingerprint's 64 bits as a signed number."""
     ship_code(docs.sparkSession)
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             marks = np.array([fingerprint(t, shingle_words) for t in batch.column(1).to_pylist()], np.uint64)
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(marks.view(np.int64))], ["doc_id", "fp"])
+            columns = [batch.column(0), batch.column(2), pa.array(marks.view(np.int64))]
+            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "row_no", "fp"])
 
-    texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
-    return texts.mapInArrow(scan, "doc_id long, fp long")
+    texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"), "row_no")
+    return texts.mapInArrow(scan, "doc_id long, row_no long, fp long")
 
 
 def bit_planes(marks: np.ndarray) -> np.ndarray:
@@ -205,12 +206,10 @@ def fingerprint_links(marks: DataFrame, radius: int = RADIUS) -> DataFrame:
     return direct.union(_links_by_neighbours(crowded, radius)).where("a != b").distinct()
 
 
-def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, radius: int = RADIUS) -> DataFrame:
-    """doc_id, ``fingerprint`` (16 hex digits) and ``component_id`` of every document.
+def _grouped(docs: DataFrame, shingle_words: int, radius: int) -> DataFrame:
+    """doc_id, row_no, fp, component_id and ``group`` (which tells components apart) of every row.
 
-    ``component_id`` is the smallest doc_id that links lead to.  Texts without words,
-    null ones among them, share fingerprint zero and so link to each other.
-    Repeated rows give repeated results; an empty table gives none.
+    Components can share their component_id, as different texts can share a doc_id.
     """
     marks = staged(fingerprints(docs, shingle_words), "fingerprints")
     firsts = staged(marks.groupBy("fp").agg(F.min("doc_id").alias("first_doc")), "distinct-fingerprints")
@@ -221,23 +220,36 @@ def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, radius:
     rooted = staged(rooted, "rooted")
     lowest = rooted.groupBy(F.col("root").alias("group")).agg(F.min("first_doc").alias("component_id"))
     named = staged(
-        rooted.join(lowest, F.col("root") == F.col("group")).select(F.col("fp").alias("mark"), "component_id"), "components"
+        rooted.join(lowest, F.col("root") == F.col("group")).select(F.col("fp").alias("mark"), "group", "component_id"),
+        "components",
     )
-    return marks.join(named, F.col("fp") == F.col("mark")).select(
+    return marks.join(named, F.col("fp") == F.col("mark")).drop("mark")
+
+
+def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, radius: int = RADIUS) -> DataFrame:
+    """doc_id, ``fingerprint`` (16 hex digits) and ``component_id`` of every document.
+
+    ``component_id`` is the smallest doc_id that links lead to.  Texts without words,
+    null ones among them, share fingerprint zero and so link to each other.
+    Repeated rows give repeated results; an empty table gives none.
+    """
+    rows = docs.select("doc_id", "text", F.monotonically_increasing_id().alias("row_no"))
+    return _grouped(rows, shingle_words, radius).select(
         "doc_id", F.lower(F.lpad(F.hex("fp"), 16, "0")).alias("fingerprint"), "component_id"
     )
 
 
 def keep_one_of_each(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, radius: int = RADIUS) -> DataFrame:
-    """``docs`` with one document of each group of near duplicates: that of the smallest doc_id.
+    """``docs`` with one row of each group of near duplicates: that of the smallest doc_id.
 
-    Of rows that share this doc_id one stays.  Rows without doc_id stay only as
-    members of a group that has none.
+    Of rows that share this doc_id one stays.  A row without doc_id stays only for a
+    group that has none.  Groups are told apart by their texts alone, so different
+    texts stay even if they share a doc_id or have none.
     """
-    found = near_duplicates(docs, shingle_words, radius)
-    keepers = found.where(F.col("doc_id").eqNullSafe(F.col("component_id")))
-    keepers = staged(keepers.groupBy(F.col("doc_id").alias("keeper")).agg(F.count("*").alias("rows")), "keepers")
+    # Written once, so that a row has the same number whenever it is read.
+    rows = staged(docs.select(F.struct("*").alias("row"), F.monotonically_increasing_id().alias("row_no")), "numbered")
+    found = _grouped(rows.select("row.doc_id", "row.text", "row_no"), shingle_words, radius)
+    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "row_no"))
+    keepers = staged(found.groupBy("group").agg(first.alias("first")).select(F.col("first.row_no").alias("keeper")), "keepers")
     # Both sides grow with the corpus, so neither is ever sent to all tasks.
-    kept = docs.select(F.struct("*").alias("row"), "doc_id").join(keepers.hint("merge"), F.col("doc_id").eqNullSafe(F.col("keeper")))
-    repeated = kept.where("rows > 1").dropDuplicates(["doc_id"])
-    return kept.where("rows = 1").union(repeated).select("row.*")
+    return rows.join(keepers.hint("merge"), F.col("row_no") == F.col("keeper")).select("row.*")

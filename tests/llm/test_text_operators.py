@@ -47,6 +47,16 @@ def test_near_duplicates(odd_docs, odd_rows, no_docs):
     assert simhash.keep_one_of_each(no_docs).collect() == []
 
 
+def test_different_texts_stay_without_ids_of_their_own(spark):
+    rng = random.Random(3)
+    texts = [sentence(rng, 200) for _ in range(9)]
+    ids = [None] * 4 + [7] * 4 + [8]
+    rows = [(i, t, "s") for i, t in zip(ids, texts)]
+    copies = [(None, texts[0], "s"), (7, texts[4], "s"), (None, texts[8], "s"), (9, texts[1], "s")]
+    kept = Counter((r.doc_id, r.text) for r in simhash.keep_one_of_each(table(spark, rows + copies)).collect())
+    assert kept == Counter((9 if t == texts[1] else i, t) for i, t, _ in rows)
+
+
 @pytest.mark.parametrize("radius", [1, 2, 3])
 def test_bucket_links_are_all_close_pairs(radius):
     rng = np.random.default_rng(radius)
