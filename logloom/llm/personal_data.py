@@ -1,8 +1,8 @@
 """Personal data in texts: fixed forms, and what stands where such data stands.
 
 Addresses and numbers of fixed form are found by pattern.  They are the seeds of a
-second search.  The two words before a find make a lexical context, and looser
-forms of the same kind, such as a phone number without its country code, are
+second search.  The two words before a find make a lexical context, or the only one
+if it starts the line, as a label does.  Looser forms of the same kind, such as a phone number without its country code, are
 gathered with their contexts too.  Contexts and found values form a graph.  A
 context is as trustworthy as the values that it introduces, and a value as
 trustworthy as its best context; scores go back and forth a few times.  Loose
@@ -40,7 +40,8 @@ _LOOSE = {
     "card": re.compile(r"(?<![\w-])[0-9]{4}(?:[ -]?[0-9]{4}){2,3}(?![\w-])"),
     "phone": re.compile(r"(?<![\w+.-])\(?[0-9]{2,4}\)?[ .-][0-9]{3,4}[ .-][0-9]{3,4}(?![\w-])"),
 }
-_CONTEXT = re.compile(r"(\w+)\W+(\w+)\W*\Z")
+_CONTEXT = re.compile(r"(?:(\w+)\W+|\A\W*)(\w+)\W*\Z")
+LINE_START = "^"
 CONTEXT_CHARS = 80
 
 
@@ -92,10 +93,13 @@ def fixed_forms(text: str) -> list[tuple[int, int, int]]:
 
 
 def _context(text: str, start: int) -> str | None:
-    """The two words before ``start`` on its line."""
-    before = text[max(0, start - CONTEXT_CHARS) : start].rpartition("\n")[2]
+    """The two words before ``start`` on its line, or the line's start and its only word."""
+    _, line_end, before = text[max(0, start - CONTEXT_CHARS) : start].rpartition("\n")
     words = _CONTEXT.search(before)
-    return " ".join(words.groups()).lower() if words else None
+    if not words:
+        return None
+    whole_line = line_end or start <= CONTEXT_CHARS
+    return f"{words[1] or (LINE_START if whole_line else '')} {words[2]}".lower()
 
 
 def scan(text: str | None) -> tuple[list[dict], list[dict]]:

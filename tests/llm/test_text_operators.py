@@ -126,6 +126,15 @@ def test_trusted_contexts_reveal_other_forms(spark, no_docs):
     assert personal_data.without_personal_data(no_docs).collect() == []
 
 
+@pytest.mark.parametrize("label", ["Phone: ", "Name: A. Smith\n  Fax - ", "\n* Tel.: "])
+def test_one_word_labels_are_contexts(spark, label):
+    # Numbers made up for the test.
+    rows = [(i, f"{label}+1 (555) 010-{1000 + i}\nBye", "s") for i in range(12)]
+    rows += [(50, f"{label}(555) 010-7777\nBye", "s"), (51, "Order: (555) 010-7778\nBye", "s")]
+    texts = {r.doc_id: r.text for r in personal_data.without_personal_data(table(spark, rows)).collect()}
+    assert texts[0] == texts[50] == f"{label}[PHONE]\nBye" and texts[51] == rows[-1][1]
+
+
 def test_licence_statements(spark):
     mit = licences.LICENCE_TEXTS["MIT"][2]
     rows = [
