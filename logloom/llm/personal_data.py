@@ -2,11 +2,11 @@
 
 Addresses and numbers of fixed form are found by pattern.  They are the seeds of a
 second search.  The two words before a find make a lexical context, or the only one
-if it starts the line, as a label does.  Looser forms of the same kind, such as a phone number without its country code, are
-gathered with their contexts too.  Contexts and found values form a graph.  A
-context is as trustworthy as the values that it introduces, and a value as
-trustworthy as its best context; scores go back and forth a few times.  Loose
-forms in contexts that then stand out are taken for personal data.
+if it starts the line, as a label does.  Looser forms of the same kind, such as a
+phone number without its country code, are gathered with their contexts too.  A
+context is trusted if nearly all values that it introduces are known for personal
+data.  The loose forms in it are then known too, and can make further contexts
+trusted, until no more are found.
 """
 
 from __future__ import annotations
@@ -22,9 +22,8 @@ from pyspark.sql import functions as F
 from logloom.llm.storage import ship_code, staged
 
 KINDS = ("email", "ip", "card", "phone")
-ROUNDS = 3
 MIN_TRUST = 0.9
-# A context needs so many different seeds before it can vouch for other values.
+# A context needs so many different known values before it can vouch for others.
 MIN_SEEDS = 5
 
 _LOCAL = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-")
@@ -148,40 +147,38 @@ def scan_texts(docs: DataFrame) -> DataFrame:
     return texts.mapInArrow(search, f"doc_id long, text_key long, fixed {FOUND}, loose {FOUND}, base_sha256 string")
 
 
-def trusted_contexts(scanned: DataFrame, rounds: int = ROUNDS, min_trust: float = MIN_TRUST, min_seeds: int = MIN_SEEDS) -> DataFrame:
-    """Contexts (kind, context) that introduce personal data of a kind.
+def trusted_contexts(scanned: DataFrame, min_trust: float = MIN_TRUST, min_seeds: int = MIN_SEEDS) -> DataFrame:
+    """Contexts (kind ``k``, context ``c``) that introduce personal data of a kind.
 
-    A context's trust is the mean over its different values: 1 for a seed, and for
-    another value the best trust, in the round before, of the contexts it stands in.
+    A context is trusted if at least ``min_seeds`` of its different values, and the share
+    ``min_trust`` of them, are known: by their fixed form, or from contexts that were
+    trusted before.  So no context is ever trusted for values known from itself alone.
     """
-    found = scanned.select(F.explode("fixed").alias("f"), F.lit(1.0).alias("seed")).union(
-        scanned.select(F.explode("loose").alias("f"), F.lit(0.0).alias("seed"))
+    found = scanned.select(F.explode("fixed").alias("f"), F.lit(1).alias("known")).union(
+        scanned.select(F.explode("loose").alias("f"), F.lit(0).alias("known"))
     )
-    edges = staged(
+    waiting = staged(
         found.where(F.col("f.context").isNotNull())
         .groupBy("f.kind", "f.context", F.xxhash64("f.value").alias("value"))
-        .agg(F.max("seed").alias("seed")),
+        .agg(F.max("known").alias("known")),
         "context-values",
     )
-    known = edges.groupBy("kind", "context").agg(F.sum("seed").alias("seeds"))
-    # Contexts with too few seeds can never vouch for a value.
-    worthy = staged(known.where(F.col("seeds") >= min_seeds).select(F.col("kind").alias("k"), F.col("context").alias("c")), "contexts")
-    graph = staged(
-        edges.join(worthy, (F.col("kind") == F.col("k")) & (F.col("context") == F.col("c"))).drop("k", "c"), "context-graph"
-    )
-    score = F.col("seed")
-    for _ in range(rounds):
-        trust = graph.groupBy("kind", "context").agg(F.avg(score).alias("trust"))
-        trust = staged(trust.select(F.col("kind").alias("k"), F.col("context").alias("c"), "trust"), "trust")
-        judged = graph.select("kind", "context", "value", "seed").join(trust, (F.col("kind") == F.col("k")) & (F.col("context") == F.col("c")))
-        best = judged.groupBy(F.col("kind").alias("k"), F.col("value").alias("v")).agg(F.max(F.greatest("seed", "trust")).alias("score"))
-        best = staged(best, "value-scores")
-        graph = staged(
-            graph.select("kind", "context", "value", "seed").join(best, (F.col("kind") == F.col("k")) & (F.col("value") == F.col("v"))).drop("k", "v"),
-            "context-graph",
+    of_context = (F.col("kind") == F.col("k")) & (F.col("context") == F.col("c"))
+    trusted = None
+    while True:
+        scores = waiting.groupBy(F.col("kind").alias("k"), F.col("context").alias("c")).agg(
+            F.sum("known").alias("seeds"), F.avg("known").alias("trust")
         )
-        score = F.col("score")
-    return trust.where(F.col("trust") >= min_trust).select("k", "c")
+        new = staged(scores.where((F.col("seeds") >= min_seeds) & (F.col("trust") >= min_trust)).select("k", "c"), "new-contexts")
+        trusted = trusted.union(new) if trusted else new
+        revealed = waiting.where("known = 0").join(new, of_context, "left_semi")
+        revealed = staged(revealed.select(F.col("kind").alias("of_kind"), F.col("value").alias("of_value")).distinct(), "revealed-values")
+        if revealed.isEmpty():
+            return trusted
+        same = (F.col("kind") == F.col("of_kind")) & (F.col("value") == F.col("of_value"))
+        known = F.when(F.col("of_value").isNotNull(), 1).otherwise(F.col("known")).alias("known")
+        rest = waiting.join(new, of_context, "left_anti").join(revealed, same, "left")
+        waiting = staged(rest.select("kind", "context", "value", known), "context-values")
 
 
 def personal_data(docs: DataFrame) -> DataFrame:

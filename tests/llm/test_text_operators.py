@@ -135,6 +135,19 @@ def test_one_word_labels_are_contexts(spark, label):
     assert texts[0] == texts[50] == f"{label}[PHONE]\nBye" and texts[51] == rows[-1][1]
 
 
+def test_revealed_values_make_further_contexts_trusted(spark):
+    # Numbers made up for the test.
+    fixed, loose = (lambda i: f"+1 (555) 010-{1000 + i}"), (lambda i: f"(555) 010-{2000 + i}")
+    texts = [f"please call me at {fixed(i)}" for i in range(90)] + [f"please call me at {loose(i)}" for i in range(9)]
+    texts += [f"text or fax to {loose(i)}" for i in range(10)]
+    # Too few of these are known for their context to vouch for the rest.
+    texts += [f"our part number {fixed(i)}" for i in range(11)] + [f"our part number {loose(i)}" for i in range(100, 109)]
+    docs = table(spark, [(i, t, "s") for i, t in enumerate(texts)])
+    spans = {texts[r.doc_id]: r.spans for r in personal_data.personal_data(docs).collect()}
+    assert spans[f"text or fax to {loose(9)}"] == "phone:15:29"
+    assert all(bool(s) == ("part" not in t or "+" in t) for t, s in spans.items())
+
+
 def test_licence_statements(spark):
     mit = licences.LICENCE_TEXTS["MIT"][2]
     rows = [
