@@ -159,6 +159,15 @@ def test_licence_statements(spark):
     assert sorted(got) == [(1, "MIT", True), (3, "MIT", True)]
 
 
+def test_licence_notices_are_found_within_sentences():
+    index = licences.LicenceIndex(licences.LICENCE_TEXTS, 0.8)
+    notice = "licensed under the MIT License"
+    for text in (f"This project is {notice}.", f"It is {notice}.", f"As all know, the old tool is {notice} and was made by us."):
+        assert [(m["licence"], text[m["start"] : m["end"]], m["dice"]) for m in index.matches(text)] == [("MIT", notice, 1)]
+    # Four bigrams of the text and two others: 2 * 4 / (4 + 6) is just the limit.
+    assert licences.LicenceIndex({"X": ["a b c d e"]}, 0.8).matches("a b x b c d e")[0]["dice"] == 0.8
+
+
 def test_licence_size_bounds_lose_no_match():
     index = licences.LicenceIndex(licences.LICENCE_TEXTS, 0.8)
     rng = random.Random(4)
