@@ -1,4 +1,48 @@
-"""Texts by which works state their licence: short notices and the wording of the short licences."""
+"""Texts by which works state their licence: notices, and the full wording of the licences.
+
+Long licences are kept as files in ``full_licences``.  Every form of notice is given for
+all members of a family, so that each text is nearest to its own licence.
+"""
+
+import pkgutil
+
+# Names as they stand in "Licensed under the ...".
+NAMES = {
+    "Apache-2.0": ["Apache License 2.0"],
+    "MIT": [],
+    "BSD-2-Clause": ["BSD 2-Clause License", "Simplified BSD License", "2-Clause BSD License"],
+    "BSD-3-Clause": ["BSD 3-Clause License", "New BSD License", "3-Clause BSD License"],
+    "BSD": ["BSD License"],
+    "MPL-2.0": ["Mozilla Public License, version 2.0", "Mozilla Public License 2.0"],
+    "ISC": ["ISC License"],
+    "Unlicense": ["Unlicense"],
+    "CC0-1.0": ["Creative Commons Zero v1.0 Universal License", "CC0 1.0 Universal License"],
+}
+# The GNU licences: name, version, and the mark that follows "free software" in their notice.
+GNU = {
+    "GPL-3.0": ("General", "3", ":"),
+    "GPL-2.0": ("General", "2", ";"),
+    "LGPL-3.0": ("Lesser General", "3", ":"),
+    "LGPL-2.1": ("Lesser General", "2.1", ";"),
+    "AGPL-3.0": ("Affero General", "3", ":"),
+}
+FULL = ["Apache-2.0", "GPL-3.0", "GPL-2.0", "LGPL-3.0", "LGPL-2.1", "MPL-2.0", "CC0-1.0"]
+_BSD = (
+    "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the "
+    "following conditions are met: 1. Redistributions of source code must retain the above copyright notice, this list "
+    "of conditions and the following disclaimer. 2. Redistributions in binary form must reproduce the above copyright "
+    "notice, this list of conditions and the following disclaimer in the documentation and/or other materials provided "
+    "with the distribution. ",
+    "3. Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote "
+    "products derived from this software without specific prior written permission. ",
+    'THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS AND CONTRIBUTORS "AS IS" AND ANY EXPRESS OR IMPLIED WARRANTIES, '
+    "INCLUDING, BUT NOT LIMITED TO, THE IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS FOR A PARTICULAR PURPOSE ARE "
+    "DISCLAIMED. IN NO EVENT SHALL THE COPYRIGHT HOLDER OR CONTRIBUTORS BE LIABLE FOR ANY DIRECT, INDIRECT, INCIDENTAL, "
+    "SPECIAL, EXEMPLARY, OR CONSEQUENTIAL DAMAGES (INCLUDING, BUT NOT LIMITED TO, PROCUREMENT OF SUBSTITUTE GOODS OR "
+    "SERVICES; LOSS OF USE, DATA, OR PROFITS; OR BUSINESS INTERRUPTION) HOWEVER CAUSED AND ON ANY THEORY OF LIABILITY, "
+    "WHETHER IN CONTRACT, STRICT LIABILITY, OR TORT (INCLUDING NEGLIGENCE OR OTHERWISE) ARISING IN ANY WAY OUT OF THE USE "
+    "OF THIS SOFTWARE, EVEN IF ADVISED OF THE POSSIBILITY OF SUCH DAMAGE.",
+)
 
 LICENCE_TEXTS = {
     "Apache-2.0": [
@@ -57,3 +101,50 @@ LICENCE_TEXTS = {
         "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License.",
     ],
 }
+LICENCE_TEXTS |= {
+    "BSD-2-Clause": [_BSD[0] + _BSD[2]],
+    "BSD-3-Clause": ["".join(_BSD)],
+    "Unlicense": [
+        "This is free and unencumbered software released into the public domain. Anyone is free to copy, modify, publish, "
+        "use, compile, sell, or distribute this software, either in source code form or as a compiled binary, for any "
+        "purpose, commercial or non-commercial, and by any means.",
+    ],
+}
+
+
+def full_text(licence: str) -> str:
+    """The wording of a licence; read through the package's loader, as executors have it as an archive."""
+    return pkgutil.get_data(__name__, f"full_licences/{licence}.txt").decode()
+
+
+def _gnu_notices(name: str, version: str, mark: str) -> list[str]:
+    licence = f"GNU {name} Public License"
+    terms = (
+        f"is free software{mark} you can redistribute it and/or modify it under the terms of the {licence} as published "
+        f"by the Free Software Foundation{',' if mark == ':' else ';'} either version {version} of the License, or (at your option) any later version."
+    )
+    return [
+        f"This work is licensed under the {licence}, version {version}.",
+        f"Licensed under the {licence} v{version.removesuffix('.0')}.",
+        f"Licensed under the {licence} v{version if '.' in version else version + '.0'}.",
+        f"This program {terms}",
+        f"This library {terms}",
+    ]
+
+
+for _licence, _names in NAMES.items():
+    LICENCE_TEXTS.setdefault(_licence, []).extend(f"Licensed under the {name}." for name in _names)
+for _licence, _form in GNU.items():
+    _known = LICENCE_TEXTS.setdefault(_licence, [])
+    _known.extend(text for text in _gnu_notices(*_form) if text not in _known)
+for _licence in FULL:
+    LICENCE_TEXTS[_licence].append(full_text(_licence))
+# The Affero licence is the General one with its own name and a section on use over a network.
+LICENCE_TEXTS["AGPL-3.0"].append(
+    full_text("GPL-3.0").replace("GNU General Public License", "GNU Affero General Public License").replace("GNU GENERAL", "GNU AFFERO GENERAL")
+    + "Notwithstanding any other provision of this License, if you modify the Program, your modified version must "
+    "prominently offer all users interacting with it remotely through a computer network (if your version supports such "
+    "interaction) an opportunity to receive the Corresponding Source of your version by providing access to the "
+    "Corresponding Source from a network server at no charge, through some standard or customary means of facilitating "
+    "copying of software."
+)

@@ -38,7 +38,7 @@ def ship_code(spark: SparkSession) -> None:
     with zipfile.ZipFile(target, "w") as archive:
         for folder, _, files in os.walk(package):
             for name in sorted(files):
-                if name.endswith(".py"):
+                if name.endswith((".py", ".txt")):
                     path = os.path.join(folder, name)
                     archive.write(path, os.path.relpath(path, os.path.dirname(package)))
     context.addPyFile(target)

@@ -168,6 +168,17 @@ def test_licence_notices_are_found_within_sentences():
     assert licences.LicenceIndex({"X": ["a b c d e"]}, 0.8).matches("a b x b c d e")[0]["dice"] == 0.8
 
 
+def test_related_licences_are_told_apart():
+    index = licences.LicenceIndex(licences.LICENCE_TEXTS, 0.8)
+    stated = lambda text: [m["licence"] for m in index.matches(text)]
+    for name, licence in [("", "GPL-3.0"), ("Lesser ", "LGPL-3.0"), ("Affero ", "AGPL-3.0")]:
+        assert stated(f"This work is licensed under the GNU {name}General Public License, version 3.") == [licence]
+    assert stated("It is licensed under the BSD 2-Clause License.") == ["BSD-2-Clause"]
+    for licence, texts in licences.LICENCE_TEXTS.items():
+        for text in texts:
+            assert stated(f"Some words before.\n{text}\nAnd some after.") == [licence], text[:80]
+
+
 def test_licence_size_bounds_lose_no_match():
     index = licences.LicenceIndex(licences.LICENCE_TEXTS, 0.8)
     rng = random.Random(4)
