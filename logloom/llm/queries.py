@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 
 from logloom.llm import licences, line_quality, metric_tree, mixing, personal_data, piece_encoding, resharding, simhash
 from logloom.llm import training_order as ordering
+from logloom.llm.storage import staged
+from logloom.session import fresh_dir
 from logloom.sources.tables import read_table
 
 ORDER_KEY = 20250301
@@ -28,8 +30,14 @@ def tokenizer_file(name: str) -> str:
 
 
 def training_order(spark: SparkSession, folder: str) -> DataFrame:
-    """All documents as token sequences in their slots of the training order."""
-    return ordering.training_order(_documents(spark, folder), tokenizer_file("byte_bpe_50k.tiktoken"), ORDER_KEY)
+    """All documents as token sequences in their slots of the training order.
+
+    They are written as shards to shared storage, and returned as they stand there.
+    """
+    ordered = ordering.training_order(_documents(spark, folder), tokenizer_file("byte_bpe_50k.tiktoken"), ORDER_KEY)
+    shards = fresh_dir(spark, "training-shards")
+    shards = shards if "://" in shards else "file://" + shards
+    return ordering.read_shards(staged(ordering.write_shards(ordered, shards), "shard-index"), shards)
 
 
 def piece_ids(spark: SparkSession, folder: str) -> DataFrame:

@@ -30,6 +30,8 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 SEQUENCE_TOKENS = 2048
 SHARD_BYTES = 32 << 20
 TOKEN_TYPE = "<u2"
+# Records read from a shard at once.
+READ_RECORDS = 256
 ROUNDS = 6
 
 
@@ -167,7 +169,7 @@ def write_shards(ordered: DataFrame, folder: str) -> DataFrame:
 
     ``folder`` is a path or address that pyarrow can open on every executor.  A
     file appears under its name only when it is whole, so a repeated task does no
-    harm.  Returns shard, path, records.
+    harm.  Returns shard, path, records, first_slot, and the ``doc_ids`` of each record.
     """
     ship_code(ordered.sparkSession)
 
@@ -175,24 +177,54 @@ def write_shards(ordered: DataFrame, folder: str) -> DataFrame:
         files, root = pyarrow.fs.FileSystem.from_uri(folder)
         files.create_dir(root, recursive=True)
         attempt = TaskContext.get().taskAttemptId()
-        shard, sink, done, records = None, None, [], 0
+        shard, sink, done, first, owners = None, None, [], 0, []
 
         def close() -> None:
             if sink is not None:
                 sink.close()
                 path = f"{root}/shard-{shard:05d}.bin"
                 files.move(f"{path}.{attempt}", path)
-                done.append((shard, path, records))
+                done.append((shard, path, len(owners), first, owners))
 
         for batch in batches:
-            for number, tokens in zip(batch["shard"], batch["tokens"]):
+            for number, slot, doc_ids, tokens in zip(*(batch[c] for c in ("shard", "slot", "doc_ids", "tokens"))):
                 if number != shard:
                     close()
-                    shard, records = number, 0
+                    shard, first, owners = number, slot, []
                     sink = files.open_output_stream(f"{root}/shard-{shard:05d}.bin.{attempt}")
                 sink.write(tokens)
-                records += 1
+                owners.append(doc_ids.tolist())
         close()
-        yield pd.DataFrame(done, columns=["shard", "path", "records"])
+        yield pd.DataFrame(done, columns=["shard", "path", "records", "first_slot", "doc_ids"])
 
-    return ordered.select("shard", "tokens").mapInPandas(write, "shard int, path string, records long")
+    schema = "shard int, path string, records long, first_slot long, doc_ids array<array<long>>"
+    return ordered.select("shard", "slot", "doc_ids", "tokens").mapInPandas(write, schema)
+
+
+def read_shards(written: DataFrame, folder: str, length: int = SEQUENCE_TOKENS) -> DataFrame:
+    """The rows of ``training_order``, read from the files that ``write_shards`` put into ``folder``.
+
+    ``written`` is what ``write_shards`` returned, kept in a table: computing it anew would
+    write the files again.
+    """
+    ship_code(written.sparkSession)
+    stride = length * np.dtype(TOKEN_TYPE).itemsize
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        files, _ = pyarrow.fs.FileSystem.from_uri(folder)
+        for row in (row for batch in batches for row in batch.to_pylist()):
+            with files.open_input_stream(row["path"]) as source:
+                for at in range(0, row["records"], READ_RECORDS):
+                    some = range(at, min(at + READ_RECORDS, row["records"]))
+                    columns = [
+                        [row["shard"]] * len(some),
+                        [row["first_slot"] + i for i in some],
+                        [i * stride for i in some],
+                        row["doc_ids"][at : some.stop],
+                        [source.read(stride) for _ in some],
+                    ]
+                    yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types)], names)
+
+    names = ["shard", "slot", "byte_offset", "doc_ids", "tokens"]
+    types = [pa.int32(), pa.int64(), pa.int64(), pa.list_(pa.int64()), pa.binary()]
+    return written.mapInArrow(read, "shard int, slot long, byte_offset long, doc_ids array<long>, tokens binary")

@@ -12,7 +12,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from logloom.llm import fixity, metric_tree, mixing, piece_encoding, resharding, training_order
+from logloom.llm import fixity, metric_tree, mixing, piece_encoding, queries, resharding, training_order
 from logloom.llm.components import connected_components
 from logloom.llm.piece_transducer import PieceTransducer
 from logloom.llm.queries import tokenizer_file
@@ -93,6 +93,19 @@ def test_training_order_round_trip(spark, odd_docs, odd_rows, no_docs):
     assert training_order.training_order(no_docs, ranks, key=3).collect() == []
 
 
+def test_training_order_is_read_from_its_shards(spark, odd_docs, tmp_path, monkeypatch):
+    folder = fresh_dir(spark, "shards")
+    odd_docs.select("doc_id", "text").write.parquet(str(tmp_path / "documents.parquet"))
+    monkeypatch.setattr(queries, "fresh_dir", lambda *_: folder)
+    got = queries.training_order(spark, str(tmp_path)).collect()
+    files = sorted(os.listdir(folder))
+    assert files and b"".join(open(os.path.join(folder, f), "rb").read() for f in files) == b"".join(r.tokens for r in sorted(got, key=lambda r: r.slot))
+    docs = spark.read.parquet(str(tmp_path / "documents.parquet"))
+    want = training_order.training_order(docs, tokenizer_file("byte_bpe_50k.tiktoken"), queries.ORDER_KEY)
+    key = lambda r: r.slot
+    assert sorted(got, key=key) == sorted(want.collect(), key=key)
+
+
 def test_flow_moves_the_fewest_bytes():
     assert resharding.cheapest_flow([10, 2, 6], [6, 6, 6]) == {(0, 0): 6, (0, 1): 4, (1, 1): 2, (2, 2): 6}
     moves = resharding.cheapest_flow([9, 9, 9, 9], [18, 18])
