@@ -3,7 +3,8 @@
 A line that stands in many documents of one host is navigation, a notice or an
 advertisement.  Such lines are found by counting, over the whole corpus, how many
 different texts of a host hold each normalised line.  They are cut from the texts,
-and a document that loses most of itself is rejected.
+and a document that loses most of itself is rejected.  Near copies of one text share
+their lines too, but also all the rest; so a line counts only if the texts around it differ.
 """
 
 from __future__ import annotations
@@ -26,7 +27,10 @@ class QualityLimits:
     min_words: int = 50
     max_repeat_percent: int = 50
     line_texts: int = 20  # a common line stands in at least so many different texts of its host,
-    line_share: float = 0.1  # and in more than this share of them
+    line_share: float = 0.1  # and in more than this share of them,
+    line_limit: int = 40  # or in so many, however large the host is
+    min_own_share: float = 0.2  # texts with less of their own don't show whether a line is common;
+    min_different: float = 0.5  # of the others that hold it, this share must differ in the rest
     max_cut_share: float = 0.5  # a document losing more of its characters is rejected
 
 
@@ -94,49 +98,70 @@ def text_measures(docs: DataFrame, limits: QualityLimits, *carried: Column | str
 
 
 def text_key() -> Column:
-    """Tells different texts apart."""
-    return F.xxhash64("text")
+    """Tells different texts of all hosts apart."""
+    return F.xxhash64("source", "text")
 
 
-def line_key(line: Column) -> Column:
-    """Hash of a line without regard to case and spacing; null for a line without words."""
+def line_key(source: Column, line: Column) -> Column:
+    """Hash of a host's line without regard to case and spacing; null for a line without words."""
     plain = F.trim(F.regexp_replace(F.lower(line), SEPARATORS, " "))
-    return F.when(plain != "", F.xxhash64(plain))
+    return F.when(plain != "", F.xxhash64(source, plain))
 
 
-def common_lines(docs: DataFrame, limits: QualityLimits) -> DataFrame:
-    """For each host with common lines: ``host``, and their hashes as ``common``.
+def host_lines(docs: DataFrame) -> DataFrame:
+    """source, text_key, place, ``line`` (its key), chars and ``mark`` of every line with words.
 
-    Copies of one text count once, so that a much copied document isn't taken for
-    a host's boilerplate.  A host's list is short: as each line stands in a given
-    share of its texts, there are at most 1 / share times as many as an average text has.
+    Copies of one text count once.  ``mark`` is the least hash of the line's three-word
+    windows, on which near copies of a line mostly agree.
     """
-    lines = docs.select("source", text_key().alias("text_key"), F.explode(F.split("text", "\n")).alias("line"))
-    lines = lines.withColumn("line", line_key(F.col("line"))).where(F.col("line").isNotNull())
-    hosts = docs.groupBy(F.col("source").alias("host")).agg(F.countDistinct(text_key()).alias("texts"))
-    often = lines.groupBy("source", "line").agg(F.countDistinct("text_key").alias("holders"))
-    often = often.where(F.col("holders") >= limits.line_texts)
-    common = often.join(hosts, F.col("source").eqNullSafe(F.col("host"))).where(
-        F.col("holders") > limits.line_share * F.col("texts")
-    )
-    return staged(common.groupBy("host").agg(F.collect_list("line").alias("common")), "common-lines")
+    lines = docs.select("source", text_key().alias("text_key"), F.posexplode(F.split("text", "\n")).alias("place", "raw"))
+    lines = lines.select(
+        "source", "text_key", "place", line_key(F.col("source"), F.col("raw")).alias("line"), F.length("raw").alias("chars"), words_of(F.col("raw")).alias("words")
+    ).where(F.col("line").isNotNull())
+    window = lambda word, i: F.xxhash64(word, F.get(F.col("words"), i + 1), F.get(F.col("words"), i + 2))
+    windows = F.slice(F.transform("words", window), 1, F.greatest(F.size("words") - 2, F.lit(1)))
+    return lines.withColumn("mark", F.array_min(windows)).drop("words").distinct()
 
 
-def _is_common(line: Column) -> Column:
-    return F.coalesce(F.array_contains("common", line_key(line)), F.lit(False))
+def common_lines(docs: DataFrame, limits: QualityLimits) -> DataFrame:
+    """For each text with common lines: ``cut_key``, their characters and their keys as ``common``."""
+    lines = staged(host_lines(docs), "lines")
+    often = lines.groupBy("source", F.col("line").alias("often")).agg(F.countDistinct("text_key").alias("holders"))
+    often = staged(often.where(F.col("holders") >= limits.line_texts), "frequent-lines")
+    rare = F.col("often").isNull()
+    texts = lines.join(often.select("often"), F.col("line") == F.col("often"), "left").groupBy("text_key").agg(
+        F.sum("chars").alias("chars"),
+        F.sum(F.when(rare, F.col("chars")).otherwise(0)).alias("own_chars"),
+        F.min(F.when(rare, F.col("mark"))).alias("mark"),
+        F.collect_list(F.when(~rare, F.struct("line", "chars"))).alias("shared"),
+    )
+    texts = staged(texts.where(F.size("shared") > 0), "texts-with-frequent-lines")
+    telling = texts.where(F.col("own_chars") >= limits.min_own_share * F.col("chars"))
+    around = telling.select("mark", F.explode(F.array_distinct("shared.line")).alias("line"))
+    around = around.groupBy("line").agg(F.count("*").alias("texts_around"), F.countDistinct("mark").alias("different"))
+    hosts = docs.groupBy(F.col("source").alias("host")).agg(F.countDistinct(text_key()).alias("texts"))
+    common = often.join(around, F.col("often") == F.col("line")).join(hosts, F.col("source").eqNullSafe(F.col("host")))
+    common = common.where(
+        ((F.col("holders") > limits.line_share * F.col("texts")) | (F.col("holders") >= limits.line_limit))
+        & (F.col("different") >= limits.line_texts)
+        & (F.col("different") >= limits.min_different * F.col("texts_around"))
+    )
+    common = staged(common.select(F.col("often").alias("cut")), "common-lines")
+    cuts = texts.select("text_key", F.inline("shared")).join(common, F.col("line") == F.col("cut"))
+    cuts = cuts.groupBy(F.col("text_key").alias("cut_key")).agg(F.sum("chars").alias("cut_chars"), F.collect_set("line").alias("common"))
+    return staged(cuts, "cuts")
 
 
-def _with_cuts(judged: DataFrame, text: Column, docs: DataFrame, limits: QualityLimits) -> DataFrame:
-    """Join ``judged`` (source, word_chars, base_failed, ``text``) with the common lines of its hosts.
+def _with_cuts(judged: DataFrame, docs: DataFrame, limits: QualityLimits) -> DataFrame:
+    """Join ``judged`` (text_key, word_chars, base_failed) with the common lines of its texts.
 
     Adds ``common``, cut_chars and ``kept``.  A text that fails on its own may lose less
     than nothing.  So one comparison of both sides of the join decides; a filter on
     the left side alone would be moved below the measures and compute them again
     within their own lambdas.
     """
-    joined = judged.join(common_lines(docs, limits), F.col("source").eqNullSafe(F.col("host")), "left")
-    cut = F.aggregate(F.filter(F.split(text, "\n"), _is_common), F.lit(0).cast("long"), lambda n, line: n + F.length(line))
-    cut_chars = F.when(F.col("common").isNull() | text.isNull(), F.lit(0)).otherwise(cut)
+    joined = judged.join(common_lines(docs, limits), F.col("text_key") == F.col("cut_key"), "left")
+    cut_chars = F.coalesce("cut_chars", F.lit(0).cast("long"))
     allowed = F.when(F.col("base_failed"), -1.0).otherwise(limits.max_cut_share * F.greatest("word_chars", F.lit(1)))
     return joined.withColumns({"cut_chars": cut_chars, "kept": cut_chars <= allowed})
 
@@ -147,18 +172,18 @@ def quality_report(docs: DataFrame, limits: QualityLimits = QualityLimits()) ->
     A null or empty text has no words and fails; a null source is a host of its
     own; repeated rows are judged alike; an empty table gives no rows.
     """
-    measures = text_measures(docs, limits, "doc_id", "source", "text")
+    measures = text_measures(docs, limits, "doc_id", text_key().alias("text_key"))
     names = [c for c in measures.columns if c != "carried"]
-    judged = _with_cuts(measures.select("carried.*", *names), F.col("text"), docs, limits)
+    judged = _with_cuts(measures.select("carried.*", *names), docs, limits)
     return judged.select("doc_id", *names, "kept", "cut_chars")
 
 
 def keep_good_texts(docs: DataFrame, limits: QualityLimits = QualityLimits()) -> DataFrame:
     """The documents that pass, without their common lines; all columns stay as they are."""
-    measures = text_measures(docs, limits, F.struct("*").alias("row"))
-    judged = measures.select("carried.row", "carried.row.source", "word_chars", "base_failed")
+    measures = text_measures(docs, limits, F.struct("*").alias("row"), text_key().alias("text_key"))
+    kept = _with_cuts(measures.select("carried.*", "word_chars", "base_failed"), docs, limits).where("kept")
     text = F.col("row.text")
-    kept = _with_cuts(judged, text, docs, limits).where("kept")
-    remaining = F.array_join(F.filter(F.split(text, "\n"), lambda line: ~_is_common(line)), "\n")
+    is_common = lambda line: F.coalesce(F.array_contains("common", line_key(F.col("row.source"), line)), F.lit(False))
+    remaining = F.array_join(F.filter(F.split(text, "\n"), lambda line: ~is_common(line)), "\n")
     cleaned = F.when(F.col("cut_chars") > 0, remaining).otherwise(text)
     return kept.select(*(cleaned.alias(c) if c == "text" else F.col("row")[c].alias(c) for c in docs.columns))

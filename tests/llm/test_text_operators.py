@@ -36,6 +36,26 @@ def test_common_lines_are_cut_and_depleted_documents_rejected(spark):
     assert texts == {i: t.split("\n")[2] if i < 100 else t for i, t, _ in rows if i != 100}
 
 
+def test_common_lines_are_cut_in_hosts_of_any_size(spark):
+    rng = random.Random(6)
+    notice = "All rights reserved " + sentence(rng, 10)
+    rows = [(i, sentence(rng, 80) + (f"\n{notice}" if i < 50 else ""), "a") for i in range(1000)]
+    report = {r.doc_id: r for r in line_quality.quality_report(table(spark, rows)).collect()}
+    assert all(r.kept and r.cut_chars == (len(notice) if i < 50 else 0) for i, r in report.items())
+
+
+def test_near_copies_are_not_taken_for_common_lines(spark):
+    rng = random.Random(7)
+    lines = [sentence(rng, 70) for _ in range(3)]
+    rows = [(i, "\n".join([*lines, f"Copy {i}"]), "a") for i in range(100)]
+    for i in range(100, 300):
+        words = [line.split() for line in lines]
+        words[i % 3][rng.randrange(70)] = f"changed{i}"
+        rows.append((i, "\n".join(map(" ".join, words)), "a"))
+    report = line_quality.quality_report(table(spark, rows)).collect()
+    assert len(report) == 300 and all(r.kept and r.cut_chars == 0 for r in report)
+
+
 def test_near_duplicates(odd_docs, odd_rows, no_docs):
     marks = {i: plain.fingerprint(t) for i, t, _ in odd_rows}
     roots = plain.groups(marks, 2)
