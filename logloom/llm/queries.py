@@ -10,7 +10,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logloom.llm import licences, line_quality, metric_tree, mixing, personal_data, piece_encoding, resharding, simhash
+from logloom.llm import licences, line_quality, metric_tree, mixing, personal_data, piece_encoding, resharding, simhash, whitening
 from logloom.llm import training_order as ordering
 from logloom.llm.storage import staged
 from logloom.session import fresh_dir
@@ -92,3 +92,9 @@ def document_shards(spark: SparkSession, folder: str) -> DataFrame:
 def source_mixture(spark: SparkSession, folder: str) -> DataFrame:
     """What a mixture of all sources at their target weights takes from every document."""
     return mixing.mixture_report(_documents(spark, folder)).drop("finish")
+
+
+def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """All embeddings along their eight leading components, each scaled to variance one."""
+    found = whitening.whiten(read_table(spark, folder, "embeddings"))
+    return found.withColumn("deviation", F.col("deviation").try_cast("long"))
