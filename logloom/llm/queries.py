@@ -10,7 +10,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logloom.llm import licences, line_quality, metric_tree, mixing, personal_data, piece_encoding, resharding, simhash, whitening
+from logloom.llm import licences, line_quality, metric_tree, mixing, passage_automata, personal_data, piece_encoding
+from logloom.llm import resharding, simhash, whitening
 from logloom.llm import training_order as ordering
 from logloom.llm.storage import staged
 from logloom.session import fresh_dir
@@ -98,3 +99,9 @@ def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
     """All embeddings along their eight leading components, each scaled to variance one."""
     found = whitening.whiten(read_table(spark, folder, "embeddings"))
     return found.withColumn("deviation", F.col("deviation").try_cast("long"))
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """How many words of every document stand in an earlier passage, and the digest of the others."""
+    left = passage_automata.without_repeated_passages(_documents(spark, folder))
+    return left.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
