@@ -194,6 +194,14 @@ def overlapping_ip_rules(spark, base_dir):
     return traffic.overlapping_ip_rules(_t(spark, base_dir, "ip_rule_lines"))
 
 
+def compact_ip_rules(spark, base_dir):
+    return traffic.compact_ip_rules(_t(spark, base_dir, "ip_rule_lines"))
+
+
+def address_floods(spark, base_dir):
+    return traffic.address_floods(_t(spark, base_dir, "access_lines"))
+
+
 def sample_rows(spark, base_dir):
     return bernoulli_sample(_t(spark, base_dir, "access_lines"), SAMPLE_FRACTION, SAMPLE_SEED)
 

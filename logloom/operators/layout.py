@@ -12,6 +12,7 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator
 
 import pandas as pd
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -50,20 +51,17 @@ def tag_partition(df: DataFrame, template: str = "regionNo:%d  value=%s", column
 
 def map_partitions_with_index(
     df: DataFrame,
-    fn: Callable[[int, pd.DataFrame], pd.DataFrame],
+    fn: Callable[[int, Iterator[pd.DataFrame]], Iterator[pd.DataFrame]],
     schema: StructType | str,
 ) -> DataFrame:
-    """Run ``fn(partition_index, batch)`` over every Arrow batch of every partition.
+    """Run ``fn(partition_index, batches)`` once over each whole partition.
 
-    For per-partition logic that no column expression can state.  Batches are
-    pandas frames, so the work stays vectorised.
+    For per-partition logic that no column expression can state.  ``batches`` yields
+    the partition's rows in order as pandas frames, so ``fn`` can carry values from one
+    batch to the next and never needs to hold the whole partition.
     """
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        from pyspark import TaskContext
-
-        index = TaskContext.get().partitionId()
-        for batch in batches:
-            yield fn(index, batch)
+        return fn(TaskContext.get().partitionId(), batches)
 
     return df.mapInPandas(run, schema)

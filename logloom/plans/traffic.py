@@ -9,13 +9,17 @@ address that owns a tenth of the log costs nothing extra.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from logloom.functions.format import tuple_text
 from logloom.operators.layout import map_partitions_with_index
 from logloom.operators.range_join import overlapping_pairs, range_join, range_lookup
+from logloom.operators.range_union import merge_ranges
 from logloom.operators.ranking import top_n, top_n_per_group
 from logloom.operators.udfs import register_range_lookup
 from logloom.plans.access import (
@@ -25,6 +29,7 @@ from logloom.plans.access import (
     parse_ip_rules,
     rule_ranges,
 )
+from logloom.session import checkpointed
 from logloom.sources.sinks import write_sorted_lines
 from logloom.sources.tables import read_text_lines
 
@@ -120,9 +125,10 @@ def requests_per_ip(access_lines: DataFrame) -> DataFrame:
     return parse_access_ips(access_lines).groupBy("ip").agg(F.count(F.lit(1)).alias("cnts"))
 
 
-def _count_addresses(index: int, lines: pd.DataFrame) -> pd.DataFrame:
-    counts = lines.groupby("ip", dropna=False).size().reset_index(name="cnts")
-    return counts.assign(part_id=index, ip=counts["ip"].astype(object).where(counts["ip"].notna(), None))
+def _count_addresses(index: int, batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    for lines in batches:
+        counts = lines.groupby("ip", dropna=False).size().reset_index(name="cnts")
+        yield counts.assign(part_id=index, ip=counts["ip"].astype(object).where(counts["ip"].notna(), None))
 
 
 def partition_ip_counts(access_lines: DataFrame) -> DataFrame:
@@ -134,6 +140,68 @@ def partition_ip_counts(access_lines: DataFrame) -> DataFrame:
     return totals.select("part_id", "ip", key.alias("pair_key"), "cnts")
 
 
+FLOOD_LINES = 2
+STRETCH_SCHEMA = "part int, at_edge boolean, first_line_id long, last_line_id long, ip string, lines long"
+
+
+def _stretches(index: int, batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Runs of one address within a partition.
+
+    Single lines are left out, but for the first and last run, which may go on in other partitions.
+    """
+    names = ["first_line_id", "last_line_id", "ip", "lines"]
+    held, begun = None, False
+    for batch in batches:
+        if batch.empty:
+            continue
+        ips = batch["ip"].astype(object).where(batch["ip"].notna(), None)
+        run_no = (ips.ne(ips.shift()) & ~(ips.isna() & ips.shift().isna())).cumsum()
+        runs = batch.assign(ip=ips).groupby(run_no).agg(
+            first_line_id=("line_id", "first"), last_line_id=("line_id", "last"), ip=("ip", "first"), lines=("line_id", "size")
+        )
+        runs["ip"] = runs["ip"].where(runs["ip"].notna(), None)
+        if held is not None and held["ip"].iloc[0] == runs["ip"].iloc[0]:
+            runs.iloc[0, 0] = held["first_line_id"].iloc[0]
+            runs.iloc[0, 3] += held["lines"].iloc[0]
+        elif held is not None:
+            runs = pd.concat([held, runs])
+        held, done = runs.iloc[-1:], runs.iloc[:-1]
+        edge = np.arange(len(done)) == (-1 if begun else 0)
+        begun = begun or len(done) > 0
+        yield done.assign(part=index, at_edge=edge)[edge | (done["lines"] > 1)][["part", "at_edge", *names]]
+    if held is not None:
+        yield held.assign(part=index, at_edge=True)[["part", "at_edge", *names]]
+
+
+def address_floods(access_lines: DataFrame, min_lines: int = FLOOD_LINES) -> DataFrame:
+    """Stretches of the log, in the order of line_id, in which one address alone fills ``min_lines`` lines or more.
+
+    A line without an address ends a stretch.  Each partition is gone over once; only
+    its first and last stretch, which may go on next door, are looked at together.
+    """
+    ips = parse_access_ips(access_lines).select("line_id", "ip")
+    ordered = ips.repartitionByRange("line_id").sortWithinPartitions("line_id")
+    found = checkpointed(map_partitions_with_index(ordered, _stretches, STRETCH_SCHEMA))
+    # Two rows for each partition at most.
+    in_order = Window.orderBy("first_line_id")
+    goes_on = F.col("ip").eqNullSafe(F.lag("ip").over(in_order)) & (F.col("part") != F.lag("part").over(in_order))
+    edges = found.where("at_edge").withColumn("new", F.when(goes_on, 0).otherwise(1))
+    joined = edges.withColumn("stretch", F.sum("new").over(in_order)).groupBy("stretch").agg(
+        F.min("first_line_id").alias("first_line_id"),
+        F.max("last_line_id").alias("last_line_id"),
+        F.first("ip").alias("ip"),
+        F.sum("lines").alias("lines"),
+    )
+    columns = ["first_line_id", "last_line_id", "ip", "lines"]
+    every = found.where("NOT at_edge").select(*columns).union(joined.select(*columns))
+    return every.where(F.col("ip").isNotNull() & (F.col("lines") >= min_lines))
+
+
+def compact_ip_rules(rule_lines: DataFrame) -> DataFrame:
+    """The fewest ranges per province that give every address the same provinces as the rules."""
+    return merge_ranges(parse_ip_rules(rule_lines), "province", "ip_start", "ip_end")
+
+
 def top_provinces(access_lines: DataFrame, rule_lines: DataFrame, n: int = 20) -> DataFrame:
     """The ``n`` busiest provinces with their 1-based place."""
     traffic = province_traffic(access_lines, rule_lines)
