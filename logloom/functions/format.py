@@ -37,14 +37,3 @@ def map_value(params: Mapping[str, str], key: str) -> Column:
     if key not in params:
         raise KeyError(f"parameter map has no entry {key!r}")
     return F.lit(params[key])
-
-
-def map_lookup(mapping: Mapping, key: Column | str, default=None) -> Column:
-    """Look ``key`` up in a small literal map, ``default`` when absent."""
-    if not mapping:
-        return F.lit(default)
-    kv = []
-    for k, v in mapping.items():
-        kv += [F.lit(k), F.lit(v)]
-    found = F.try_element_at(F.create_map(*kv), _col(key))
-    return found if default is None else F.coalesce(found, F.lit(default))

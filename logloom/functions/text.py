@@ -19,6 +19,8 @@ from pyspark.sql import functions as F
 # whole string; ``$`` would also accept a trailing line break.
 ASCII_DIGITS = r"\A[0-9]+\z"
 
+# A field with this text means NULL in Hive's text files.
+HIVE_NULL = "\\N"
 
 # Characters with a meaning of their own in a regex.
 REGEX_MARKS = ".$|()[{^?*+\\"
@@ -87,7 +89,7 @@ def is_ascii_digits(c: Column | str) -> Column:
 def hive_null(c: Column | str) -> Column:
     """Hive text convention: a field that is exactly ``\\N`` means NULL."""
     c = _col(c)
-    return F.when(c == F.lit("\\N"), F.lit(None).cast("string")).otherwise(c)
+    return F.when(c == F.lit(HIVE_NULL), F.lit(None).cast("string")).otherwise(c)
 
 
 def tokens(c: Column | str) -> Column:

@@ -24,6 +24,7 @@ from logloom.sources.warehouse import create_database, create_table
 # Parameters of the standard reports.
 TOP_TEACHERS = 2
 TOP_PROVINCES = 20
+SHOWN_ROWS = 20
 TOP_ADDRESSES = 3
 TOP_PATHS = 3
 TOP_WORDS = 20
@@ -42,7 +43,10 @@ def _t(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
 
 
 def parse_visit_urls(spark, base_dir):
-    return visits.parse_visit_urls(_t(spark, base_dir, "visit_urls"))
+    """Every visit line parsed; malformed ones are also written to a quarantine."""
+    lines = _t(spark, base_dir, "visit_urls")
+    visits.visit_quarantine(lines).write.parquet(os.path.join(fresh_dir(spark, "visit_quarantine"), "lines"))
+    return visits.parse_visit_urls(lines)
 
 
 def subject_teacher_counts(spark, base_dir):
@@ -127,7 +131,10 @@ def partition_ip_counts(spark, base_dir):
 
 
 def province_traffic_join(spark, base_dir):
-    return traffic.province_traffic_join(*_traffic_inputs(spark, base_dir))
+    """Requests per province by an outer join; shows the busiest ones."""
+    result = traffic.province_traffic_join(*_traffic_inputs(spark, base_dir))
+    traffic.busiest(result, TOP_PROVINCES).show(TOP_PROVINCES, truncate=False)
+    return result
 
 
 def ip_province_function(spark, base_dir):
@@ -225,7 +232,10 @@ def average_age_by_sex(spark, base_dir):
 
 
 def sort_students(spark, base_dir):
-    return students.sort_students(_t(spark, base_dir, "roster_lines"))
+    """Students in order of age and score; shows the first ones."""
+    result = students.sort_students(_t(spark, base_dir, "roster_lines"))
+    result.orderBy("pos").show(SHOWN_ROWS, truncate=False)
+    return result
 
 
 def parse_roster_lines(spark, base_dir):

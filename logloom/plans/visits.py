@@ -20,7 +20,7 @@ from logloom.functions.format import list_text, tuple_text
 from logloom.functions.text import field, split_fields
 from logloom.operators.layout import partition_per_key
 from logloom.operators.ranking import ranked_list, top_n, top_n_distinct_values, top_n_per_group, with_rank
-from logloom.sources.sinks import fan_out, write_json_lines, write_per_key
+from logloom.sources.sinks import fan_out, read_per_key, write_json_lines, write_per_key
 
 VISIT_MIN_FIELDS = 4
 HOST_FIELD = 2
@@ -122,9 +122,8 @@ def write_teacher_folders(positions: DataFrame, path: str, fmt: str = "json") ->
 
 
 def read_teacher_folders(spark: SparkSession, path: str, fmt: str = "json") -> DataFrame:
-    schema = "subject string, teacher string, cnts bigint, pos bigint"
-    reader = spark.read.format(fmt).schema(schema)
-    return reader.load(path).select("subject", "teacher", "cnts", "pos")
+    """The written counts as a table partitioned by subject."""
+    return read_per_key(spark, path, "subject string, teacher string, cnts bigint, pos bigint", "subject", fmt)
 
 
 def top_teachers_distinct_counts(visit_lines: DataFrame, n: int = 2) -> DataFrame:

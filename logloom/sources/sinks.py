@@ -9,8 +9,9 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 
 def write_lines(df: DataFrame, line: Column, path: str, mode: str = "errorifexists") -> None:
@@ -42,22 +43,25 @@ def write_per_key(
     fmt: str = "parquet",
     mode: str = "errorifexists",
 ) -> None:
-    """Write one folder per value of ``key`` with rows in ``order`` inside it.
+    """Write one folder per value of ``key``, a text, with rows in ``order`` inside it.
 
-    The folders are ``<path>/folder=<value>``.  The key also stays in the rows, as a
-    folder's name can't tell an empty key from NULL.  Rows are dealt out by ranges
-    of key and order, so several tasks share a large key, and its files follow
-    each other in that order.
+    The folders are ``<path>/<key>=<value>``, so a filter on the key reads only its own.
+    Spark reads an empty key back as NULL; :func:`read_per_key` makes it empty again, and
+    NULL keys with it.  Rows are dealt out by ranges of key and order, so several tasks
+    share a large key, and its files follow each other in that order.
     """
-    (
-        df.withColumn("folder", F.col(key))
-        .repartitionByRange(F.col(key), *order)
-        .sortWithinPartitions(F.col(key), *order)
-        .write.mode(mode)
-        .partitionBy("folder")
-        .format(fmt)
-        .save(path)
-    )
+    # Of a column that can't be null Spark keeps the order as it is.  Otherwise the write
+    # would sort once more, by the key alone.
+    named = df.withColumn(key, F.coalesce(F.col(key), F.lit("")))
+    laid = named.repartitionByRange(F.col(key), *order).sortWithinPartitions(F.col(key), *order)
+    laid.write.mode(mode).partitionBy(key).format(fmt).save(path)
+
+
+def read_per_key(spark: SparkSession, path: str, schema: str, key: str, fmt: str = "parquet") -> DataFrame:
+    """The rows written by :func:`write_per_key`, with the columns of ``schema``."""
+    rows = spark.read.format(fmt).schema(schema).load(path)
+    named = rows.withColumn(key, F.coalesce(F.col(key), F.lit("")))
+    return named.select(*StructType.fromDDL(schema).names)
 
 
 def fan_out(df: DataFrame, writers: Sequence[Callable[[DataFrame], None]]) -> None:

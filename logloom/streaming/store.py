@@ -7,15 +7,18 @@ twice changes nothing.
 * :class:`BatchLogCounterStore` keeps each batch's increments on shared storage
   under its batch id; writing a batch again replaces its own increments, and a
   counter is the sum over batches.  Every executor can reach it.
-* :class:`RedisCounterStore` increments Redis counters with one connection per
-  partition.  A server-side script checks and records the last applied batch id
-  per key atomically with the increment.  Endpoint and credentials come from the
-  caller; it needs the ``redis`` client on the executors.
+* :class:`ClientCounterStore` increments counters of an external service with the
+  caller's client, opened once per partition.  :class:`RedisCounters` is such a client
+  around a Redis connection.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Callable, Iterable, Iterator
+from itertools import chain, islice
+from typing import Protocol
+
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from logloom.streaming.batch_table import BatchTable
@@ -48,6 +51,49 @@ class BatchLogCounterStore(CounterStore):
         return self.table.read(spark).withColumnRenamed("delta", "value")
 
 
+class CounterClient(Protocol):
+    """A connection to an external counter service."""
+
+    def add_once(self, batch_id: int, increments: Iterable[tuple[str, int]]) -> None:
+        """Add to each key's counter, unless this key has seen ``batch_id`` or a later one.
+
+        The batch id must be stored together with the counter, so that no failure can
+        come between them.
+        """
+
+    def close(self) -> None: ...
+
+
+class ClientCounterStore(CounterStore):
+    """Counters in an external service, reached by the caller's own client.
+
+    ``connect`` opens a client; it is called once for every partition, in the task.
+    Endpoint and credentials stay with the caller.  A batch that fails halfway is
+    delivered again: counters that it had reached stay, the others catch up.
+    """
+
+    def __init__(self, connect: Callable[[], CounterClient]):
+        self.connect = connect
+
+    def apply(self, increments: DataFrame, batch_id: int) -> None:
+        connect = self.connect
+
+        def add(rows: Iterator[Row]) -> None:
+            first = next(rows, None)
+            if first is None:
+                return
+            client = connect()
+            try:
+                client.add_once(batch_id, ((row["key"], int(row["delta"])) for row in chain([first], rows)))
+            finally:
+                client.close()
+
+        increments.select("key", "delta").foreachPartition(add)
+
+    def read(self, spark: SparkSession) -> DataFrame:
+        raise NotImplementedError("read the counters with the service's own client")
+
+
 # Increment KEYS[1] by ARGV[1] unless this key already saw batch ARGV[2] or a later one.
 _INCREMENT_ONCE = """
 local last = tonumber(redis.call('HGET', KEYS[2], KEYS[1]) or '-1')
@@ -60,31 +106,23 @@ return 0
 """
 
 
-class RedisCounterStore(CounterStore):
-    """Redis counters ``<prefix><key>``; applied batch ids kept per key in a hash."""
-
-    def __init__(self, host: str, port: int, password: str | None = None, db: int = 0,
-                 prefix: str = "", applied_hash: str = "applied_batches"):
-        self.conn = {"host": host, "port": port, "password": password, "db": db}
-        self.prefix = prefix
-        self.applied_hash = applied_hash
+class RedisCounters:
+    """Counters ``<prefix><key>`` through a Redis client; applied batch ids are kept per key in a hash.
 
-    def apply(self, increments: DataFrame, batch_id: int) -> None:
-        conn, prefix, applied = self.conn, self.prefix, self.applied_hash
-        script_text = _INCREMENT_ONCE
+    The check and the increment run as one script in the service.
+    """
 
-        def write_partition(rows):
-            import redis
+    def __init__(self, client, prefix: str = "", applied_hash: str = "applied_batches", at_once: int = 1000):
+        self.client, self.prefix, self.applied_hash, self.at_once = client, prefix, applied_hash, at_once
+        self.script = client.register_script(_INCREMENT_ONCE)
 
-            client = redis.Redis(**conn)
-            script = client.register_script(script_text)
-            pipe = client.pipeline(transaction=False)
-            for row in rows:
-                script(keys=[prefix + row["key"], applied], args=[int(row["delta"]), batch_id], client=pipe)
+    def add_once(self, batch_id: int, increments: Iterable[tuple[str, int]]) -> None:
+        increments = iter(increments)
+        while some := list(islice(increments, self.at_once)):
+            pipe = self.client.pipeline(transaction=False)
+            for key, delta in some:
+                self.script(keys=[self.prefix + key, self.applied_hash], args=[delta, batch_id], client=pipe)
             pipe.execute()
-            client.close()
 
-        increments.foreachPartition(write_partition)
-
-    def read(self, spark: SparkSession) -> DataFrame:
-        raise NotImplementedError("read Redis counters with a Redis client")
+    def close(self) -> None:
+        self.client.close()

@@ -17,10 +17,11 @@ from pyspark.sql import functions as F
 from logloom.functions.text import field, split_fields
 from logloom.operators.range_join import range_lookup
 from logloom.plans.access import ACCESS_IP_FIELD, UNKNOWN_PROVINCE, access_points, rule_ranges
-from logloom.streaming.batch_table import BatchTable
+from logloom.streaming.batch_table import BatchTable, PublishedTable
 from logloom.streaming.keyed_state import fold_by_key
 from logloom.streaming.sources import run_until_caught_up
 
+PROVINCE_SCHEMA = "province string, cnts long"
 STATUS_FIELD = 4
 FAILED_STATUS = r"\A[45][0-9]{2}\z"
 STREAK_SCHEMA = "ip string, failures long, first_line_id long"
@@ -43,19 +44,16 @@ def running_province_traffic(
     """Keep per-province counts of well-formed lines; publish the full table each batch."""
     counts = _labelled(access_lines, rule_lines).groupBy("province").agg(F.count(F.lit(1)).alias("cnts"))
 
-    def publish(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(output_path)
-
     writer = (
         counts.writeStream.outputMode("complete")
-        .foreachBatch(publish)
+        .foreachBatch(PublishedTable(output_path, PROVINCE_SCHEMA).publish)
         .option("checkpointLocation", checkpoint)
     )
     return run_until_caught_up(writer, processing_time)
 
 
 def read_province_traffic(spark: SparkSession, output_path: str) -> DataFrame:
-    return spark.read.schema("province string, cnts long").parquet(output_path)
+    return PublishedTable(output_path, PROVINCE_SCHEMA).read(spark)
 
 
 def batch_province_traffic(
@@ -77,7 +75,7 @@ def batch_province_traffic(
         batch.groupBy("province").agg(F.count(F.lit(1)).alias("cnts")).write.mode("overwrite").parquet(out)
         if show_rows:
             print(f"batch {batch_id}")
-            counts = batch.sparkSession.read.schema("province string, cnts long").parquet(out)
+            counts = batch.sparkSession.read.schema(PROVINCE_SCHEMA).parquet(out)
             counts.orderBy(F.col("cnts").desc(), "province").show(show_rows, truncate=False)
 
     writer = _labelled(access_lines, rule_lines).writeStream.foreachBatch(per_batch).option("checkpointLocation", checkpoint)

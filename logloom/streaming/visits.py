@@ -11,8 +11,11 @@ from pyspark.sql import functions as F
 
 from logloom.operators.ranking import top_n_per_group
 from logloom.plans.visits import by_count, visits
+from logloom.streaming.batch_table import PublishedTable
 from logloom.streaming.sources import run_until_caught_up
 
+TOP_SCHEMA = "subject string, teacher string, cnts long, rk long"
+
 
 def running_top_teachers(
     visit_lines: DataFrame,
@@ -24,9 +27,11 @@ def running_top_teachers(
     """Publish the ``n`` most visited teachers of each subject after every batch."""
     counts = visits(visit_lines).groupBy("subject", "teacher").agg(F.count(F.lit(1)).alias("cnts"))
 
+    table = PublishedTable(output_path, TOP_SCHEMA)
+
     def publish(batch: DataFrame, batch_id: int) -> None:
-        top = top_n_per_group(batch, ["subject"], by_count(), n).select("subject", "teacher", "cnts", "rk")
-        top.write.mode("overwrite").parquet(output_path)
+        top = top_n_per_group(batch, ["subject"], by_count(), n)
+        table.publish(top.select("subject", "teacher", "cnts", "rk"), batch_id)
 
     writer = (
         counts.writeStream.outputMode("complete")
@@ -37,4 +42,4 @@ def running_top_teachers(
 
 
 def read_top_teachers(spark: SparkSession, output_path: str) -> DataFrame:
-    return spark.read.schema("subject string, teacher string, cnts long, rk long").parquet(output_path)
+    return PublishedTable(output_path, TOP_SCHEMA).read(spark)

@@ -16,11 +16,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logloom.functions.text import tokens
-from logloom.streaming.batch_table import BatchTable
+from logloom.streaming.batch_table import BatchTable, PublishedTable
 from logloom.streaming.sources import run_until_caught_up
 from logloom.streaming.store import CounterStore
 
 RECORD_KEY = ["topic", "part", "pos"]
+COUNTS_SCHEMA = "word string, cnts long"
 
 
 def distinct_records(records: DataFrame) -> DataFrame:
@@ -98,19 +99,16 @@ def running_word_counts(
         .agg(F.count(F.lit(1)).alias("cnts"))
     )
 
-    def publish(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(output_path)
-
     writer = (
         counts.writeStream.outputMode("complete")
-        .foreachBatch(publish)
+        .foreachBatch(PublishedTable(output_path, COUNTS_SCHEMA).publish)
         .option("checkpointLocation", checkpoint)
     )
     return run_until_caught_up(writer, processing_time)
 
 
 def read_running_counts(spark: SparkSession, output_path: str) -> DataFrame:
-    return spark.read.schema("word string, cnts long").parquet(output_path)
+    return PublishedTable(output_path, COUNTS_SCHEMA).read(spark)
 
 
 def counter_store_word_counts(

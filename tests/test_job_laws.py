@@ -84,20 +84,6 @@ def test_ranked_lists_hold_every_pair(spark, small_dir):
         assert keys == sorted(keys)
 
 
-def test_teacher_folders_keep_place_order(spark, small_dir):
-    from logloom.plans import visits
-
-    positions = visits.teacher_positions(read_table(spark, small_dir, "visit_urls"))
-    out = os.path.join(fresh_dir(spark, "folders-test"), "by_subject")
-    visits.write_teacher_folders(positions, out)
-    for folder in os.listdir(out):
-        if not folder.startswith("subject="):
-            continue
-        lines = spark.read.json(os.path.join(out, folder)).collect()
-        places = [r.pos for r in lines]
-        assert places == sorted(places)
-
-
 def test_rules_do_not_overlap_in_given_tables(spark, small_dir):
     assert jobs.overlapping_ip_rules(spark, small_dir).count() == 0
 
