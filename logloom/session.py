@@ -42,6 +42,13 @@ def fresh_dir(spark: SparkSession, name: str) -> str:
     return path
 
 
+def full_address(spark: SparkSession, path: str) -> str:
+    """``path`` with the scheme of the file system that Spark takes it for, for readers besides Spark."""
+    found = spark._jvm.org.apache.hadoop.fs.Path(path)
+    address = found.getFileSystem(spark._jsc.hadoopConfiguration()).makeQualified(found).toUri().toString()
+    return "file://" + address.removeprefix("file:") if address.startswith("file:/") and "://" not in address else address
+
+
 def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
     """Hint a broadcast only when the table is proven to hold at most ``max_rows``.
 

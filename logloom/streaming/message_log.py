@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.datasource import DataSource, DataSourceStreamReader, InputPartition
 from pyspark.sql.types import StructType
 
+from logloom.session import full_address
 from logloom.streaming.sources import RECORD_SCHEMA, run_until_caught_up
 
 # Offsets in one folder of the log; a task reads one folder at a time.
@@ -79,7 +80,7 @@ class MessageLogReader(DataSourceStreamReader):
 
     def _segments(self) -> dict[str, list[tuple[int, str]]]:
         """Folders of every part with their first possible offsets, in order."""
-        system, root = _opened(self.path)
+        system, root = files.FileSystem.from_uri(self.path)
         found: dict[str, list[tuple[int, str]]] = {}
         for info in system.get_file_info(files.FileSelector(root, recursive=True, allow_not_found=True)):
             names = dict(name.split("=", 1) for name in info.path[len(root) :].split("/") if "=" in name)
@@ -93,7 +94,7 @@ class MessageLogReader(DataSourceStreamReader):
 
     def latestOffset(self) -> dict:
         """One past the last record of every part; never before the start asked for."""
-        system, _ = _opened(self.path)
+        system, _ = files.FileSystem.from_uri(self.path)
         ends = dict(self.starting)
         for key, segments in self._segments().items():
             last = dataset.dataset(segments[-1][1], schema=STORED, filesystem=system, format="parquet")
@@ -112,7 +113,7 @@ class MessageLogReader(DataSourceStreamReader):
         return pieces
 
     def read(self, partition: Segment) -> Iterator[pa.RecordBatch]:
-        system, _ = _opened(self.path)
+        system, _ = files.FileSystem.from_uri(self.path)
         stored = dataset.dataset(partition.folder, schema=STORED, filesystem=system, format="parquet")
         pos = dataset.field("pos")
         for batch in stored.to_batches(filter=(pos >= partition.start) & (pos < partition.end)):
@@ -120,12 +121,6 @@ class MessageLogReader(DataSourceStreamReader):
             yield pa.RecordBatch.from_arrays([*same, *batch.columns], COLUMNS)
 
 
-def _opened(path: str) -> tuple[files.FileSystem, str]:
-    if "://" in path:
-        return files.FileSystem.from_uri(path)
-    return files.LocalFileSystem(), path.removeprefix("file:")
-
-
 def _unescaped(name: str) -> str:
     """A folder's value without the escapes that Spark writes for special characters."""
     return unquote(name)
@@ -134,7 +129,8 @@ def _unescaped(name: str) -> str:
 def stored_messages(spark: SparkSession, path: str, starting: dict[str, int] | None = None) -> DataFrame:
     """The log at ``path`` as a stream of records."""
     spark.dataSource.register(MessageLog)
-    return spark.readStream.format("message_log").option("path", path).option("startingOffsets", json.dumps(starting or {})).load()
+    reader = spark.readStream.format("message_log").option("path", full_address(spark, path))
+    return reader.option("startingOffsets", json.dumps(starting or {})).load()
 
 
 def replay_messages(
