@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from logloom.llm.storage import ship_code, staged
+from logloom.llm.token_packing import TokenPacking
 from logloom.llm.word_memo import WordMemo
 
 # The split pattern of the vocabulary files that this module reads.
@@ -32,6 +33,9 @@ SHARD_BYTES = 32 << 20
 TOKEN_TYPE = "<u2"
 # Records read from a shard at once.
 READ_RECORDS = 256
+# Texts, and characters of each, that tell which tokens are frequent; this only affects how short sequences are stored.
+SAMPLE_TEXTS = 300
+SAMPLE_CHARS = 5000
 ROUNDS = 6
 
 
@@ -48,13 +52,24 @@ def _memo(ranks: bytes) -> tuple[WordMemo, int]:
     return WordMemo(lambda text: np.array(encoding.encode_ordinary(text), TOKEN_TYPE), _parted), len(table)
 
 
-def packed_sequences(docs: DataFrame, ranks_file: str, length: int = SEQUENCE_TOKENS) -> DataFrame:
+def token_packing(docs: DataFrame, ranks_file: str) -> TokenPacking:
+    """A packing made for the tokens that are frequent in some of the texts."""
+    with open(ranks_file, "rb") as f:
+        memo, _ = _memo(f.read())
+    some = docs.where("text IS NOT NULL").select(F.left(F.col("text").cast("string"), F.lit(SAMPLE_CHARS))).limit(SAMPLE_TEXTS)
+    ids = np.frombuffer(b"".join(memo.text_ids(r[0]) for r in some.collect()), TOKEN_TYPE)
+    found, counts = np.unique(ids, return_counts=True)
+    return TokenPacking(found[np.argsort(-counts, kind="stable")])
+
+
+def packed_sequences(docs: DataFrame, ranks_file: str, packing: TokenPacking, length: int = SEQUENCE_TOKENS) -> DataFrame:
     """Pack the tokens of all texts into sequences of ``length`` tokens.
 
     Each text is followed by the end token; a partition's last sequence is filled up
     with end tokens.  Returns ``part`` and ``number`` (which name a sequence),
-    ``doc_ids`` (texts with tokens in it, in order) and ``tokens`` (little-endian
-    16-bit ids).  Null texts give no tokens and no end token.
+    ``doc_ids`` (texts with tokens in it, in order) and ``packed`` (little-endian
+    16-bit ids, made short by ``packing``).
+    Null texts give no tokens and no end token.
     """
     ship_code(docs.sparkSession)
     with open(ranks_file, "rb") as f:
@@ -78,11 +93,12 @@ def packed_sequences(docs: DataFrame, ranks_file: str, length: int = SEQUENCE_TO
                 while look < len(owners) and (look == at or owners[look - 1][1] < start + stride):
                     inside.append(owners[look][0])
                     look += 1
-                rows.append((part, number, inside, waiting[start : start + stride]))
+                rows.append((part, number, inside))
                 number += 1
+            packed = packing.pack(np.frombuffer(waiting[:upto], TOKEN_TYPE).reshape(-1, length))
             waiting = waiting[upto:]
             owners = [(doc, stop - upto) for doc, stop in owners if stop > upto]
-            columns = list(zip(*rows)) or [[]] * 4
+            columns = [*(zip(*rows) if rows else [[]] * 3), packed]
             return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types)], names)
 
         for batch in batches:
@@ -99,10 +115,10 @@ def packed_sequences(docs: DataFrame, ranks_file: str, length: int = SEQUENCE_TO
             waiting += end_token * ((stride - len(waiting)) // len(end_token))
             yield cut(stride)
 
-    names = ["part", "number", "doc_ids", "tokens"]
+    names = ["part", "number", "doc_ids", "packed"]
     types = [pa.int32(), pa.int64(), pa.list_(pa.int64()), pa.binary()]
     texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
-    return texts.mapInArrow(pack, "part int, number long, doc_ids array<long>, tokens binary")
+    return texts.mapInArrow(pack, "part int, number long, doc_ids array<long>, packed binary")
 
 
 def permuted(index: np.ndarray, size: int, key: int) -> np.ndarray:
@@ -133,16 +149,18 @@ def training_order(
     key: int,
     length: int = SEQUENCE_TOKENS,
     shard_bytes: int = SHARD_BYTES,
-) -> DataFrame:
+) -> tuple[DataFrame, TokenPacking]:
     """All token sequences of ``docs``, each in its slot of the training order.
 
     Returns ``shard``, ``slot`` (gapless from 0 over all shards), ``byte_offset``
-    (in the shard), ``doc_ids`` and ``tokens``.  Every partition holds whole shards
-    with slots ascending.  The same rows and key give the same order.  Null texts
+    (in the shard), ``doc_ids`` and ``packed``, with the packing of these.  Every partition holds whole shards
+    with slots ascending.  The same key gives the same order for rows that are read in
+    the same partitions; other partitions pack the texts into other sequences.  Null texts
     take no part, an empty text gives its end token, repeated rows stay repeated,
     and an empty table gives no sequences.
     """
-    sequences = staged(packed_sequences(docs, ranks_file, length), "sequences")
+    packing = token_packing(docs, ranks_file)
+    sequences = staged(packed_sequences(docs, ranks_file, packing, length), "sequences")
     counts = sequences.groupBy("part").agg(F.count("*").alias("n"))
     size = counts.agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
     before = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
@@ -156,15 +174,17 @@ def training_order(
     per_shard = max(1, shard_bytes // stride)
     # One row for each partition of the input: small enough to send to every task.
     placed = sequences.join(F.broadcast(starts), "part").withColumn("slot", slot_of(F.col("first") + F.col("number")))
-    return (
+
+    laid = (
         placed.withColumn("shard", F.floor(F.col("slot") / per_shard).cast("int"))
-        .select("shard", "slot", (F.col("slot") % per_shard * stride).alias("byte_offset"), "doc_ids", "tokens")
+        .select("shard", "slot", (F.col("slot") % per_shard * stride).alias("byte_offset"), "doc_ids", "packed")
         .repartitionById(max(1, -(-size // per_shard)), F.col("shard"))
         .sortWithinPartitions("slot")
     )
+    return laid, packing
 
 
-def write_shards(ordered: DataFrame, folder: str) -> DataFrame:
+def write_shards(ordered: DataFrame, packing: TokenPacking, folder: str, length: int = SEQUENCE_TOKENS) -> DataFrame:
     """Write each shard of ``training_order`` to ``folder`` as one file of records.
 
     ``folder`` is a path or address that pyarrow can open on every executor.  A
@@ -187,22 +207,22 @@ def write_shards(ordered: DataFrame, folder: str) -> DataFrame:
                 done.append((shard, path, len(owners), first, owners))
 
         for batch in batches:
-            for number, slot, doc_ids, tokens in zip(*(batch[c] for c in ("shard", "slot", "doc_ids", "tokens"))):
+            for number, slot, doc_ids, packed in zip(*(batch[c] for c in ("shard", "slot", "doc_ids", "packed"))):
                 if number != shard:
                     close()
                     shard, first, owners = number, slot, []
                     sink = files.open_output_stream(f"{root}/shard-{shard:05d}.bin.{attempt}")
-                sink.write(tokens)
+                sink.write(packing.unpack(packed, length).astype(TOKEN_TYPE).tobytes())
                 owners.append(doc_ids.tolist())
         close()
         yield pd.DataFrame(done, columns=["shard", "path", "records", "first_slot", "doc_ids"])
 
     schema = "shard int, path string, records long, first_slot long, doc_ids array<array<long>>"
-    return ordered.select("shard", "slot", "doc_ids", "tokens").mapInPandas(write, schema)
+    return ordered.select("shard", "slot", "doc_ids", "packed").mapInPandas(write, schema)
 
 
 def read_shards(written: DataFrame, folder: str, length: int = SEQUENCE_TOKENS) -> DataFrame:
-    """The rows of ``training_order``, read from the files that ``write_shards`` put into ``folder``.
+    """The rows of ``training_order`` with their ``tokens``, read from the files that ``write_shards`` put into ``folder``.
 
     ``written`` is what ``write_shards`` returned, kept in a table: computing it anew would
     write the files again.
