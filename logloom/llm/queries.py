@@ -14,7 +14,7 @@ from logloom.llm import licences, line_quality, metric_tree, mixing, passage_aut
 from logloom.llm import resharding, simhash, whitening
 from logloom.llm import training_order as ordering
 from logloom.llm.storage import staged
-from logloom.session import fresh_dir
+from logloom.session import fresh_dir, full_address
 from logloom.sources.tables import read_table
 
 ORDER_KEY = 20250301
@@ -35,10 +35,9 @@ def training_order(spark: SparkSession, folder: str) -> DataFrame:
 
     They are written as shards to shared storage, and returned as they stand there.
     """
-    ordered = ordering.training_order(_documents(spark, folder), tokenizer_file("byte_bpe_50k.tiktoken"), ORDER_KEY)
-    shards = fresh_dir(spark, "training-shards")
-    shards = shards if "://" in shards else "file://" + shards
-    return ordering.read_shards(staged(ordering.write_shards(ordered, shards), "shard-index"), shards)
+    ordered, packing = ordering.training_order(_documents(spark, folder), tokenizer_file("byte_bpe_50k.tiktoken"), ORDER_KEY)
+    shards = full_address(spark, fresh_dir(spark, "training-shards"))
+    return ordering.read_shards(staged(ordering.write_shards(ordered, packing, shards), "shard-index"), shards)
 
 
 def piece_ids(spark: SparkSession, folder: str) -> DataFrame:
@@ -75,10 +74,9 @@ def licence_statements(spark: SparkSession, folder: str) -> DataFrame:
 def document_shards(spark: SparkSession, folder: str) -> DataFrame:
     """The documents moved from their present files to 24 shards of equal bytes.
 
-    Sizes and checksums are taken from the shards as they were written.
+    Sizes and checksums are taken from the rows as they lie in the shards.
     """
-    docs = resharding.file_shards(_documents(spark, folder).select("doc_id", "text"))
-    moved = resharding.reshard(docs, F.col("file_no"), SHARDS)
+    moved = resharding.reshard(_documents(spark, folder).select("doc_id", "text"), SHARDS)
     return moved.select(
         "doc_id",
         resharding.byte_size(F.col("text")).alias("size"),

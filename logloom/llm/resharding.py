@@ -1,9 +1,10 @@
 """Moving to new shards with the fewest bytes moved.
 
-Documents are grouped into blocks by hash within their old shard.  The old shards'
-sizes and the new shards' capacities make a flow network in which staying is free
-and each moved byte costs one.  Its cheapest flow says how many bytes go from
-where to where; blocks are chosen to carry them, and the shards are written anew.
+Each file of the present table is an old shard.  Its rows are grouped into blocks.
+The old shards' sizes and the new shards' capacities make a flow network in which
+staying is free and each moved byte costs one.  Its cheapest flow says how many bytes
+go from where to where, and blocks are chosen to carry them.  Files that lose nothing
+stay as they are; only the rows of the others are written anew.
 """
 
 from __future__ import annotations
@@ -20,10 +21,10 @@ from logloom.session import fresh_dir
 
 # Bytes that every document takes besides its text.
 ROW_BYTES = 8
-# Blocks are small against a new shard, and hold few enough rows for one task.
+# Blocks are small against a new shard, and hold few enough rows to be put in order at once.
 BLOCKS_PER_SHARD = 256
 BLOCK_ROWS = 50_000
-# Rows of one output file.
+# Bytes that one task writes, about.
 FILE_BYTES = 64 << 20
 
 
@@ -108,75 +109,83 @@ def cheapest_flow(sizes: Sequence[int], capacities: Sequence[int]) -> dict[tuple
 def assign_blocks(blocks: Sequence[tuple[int, int, int, int]], capacities: Sequence[int]) -> list[tuple]:
     """Choose a new shard for every block (old shard, number, bytes, rows), following the cheapest flow.
 
-    Large blocks go first, each to the shard that still awaits most of its old
-    shard's bytes.  Returns (old shard, number, new shard, first slot), with slots counted
-    through each new shard's blocks.
+    Old shards that are given up are all alike to the flow, so they are one node of its
+    network, however many there are.  Large blocks go first, each to the shard that still
+    awaits most of its old shard's bytes.  Returns (old shard, number, new shard, rows).
     """
-    sizes: dict[int, int] = defaultdict(int)
+    given_up = len(capacities)
+    sizes = [0] * (given_up + 1)
     for old, _, size, _ in blocks:
-        sizes[old] += size
-    moves = cheapest_flow([sizes[i] for i in range(max(sizes, default=-1) + 1)], capacities)
+        sizes[min(old, given_up)] += size
     awaited: dict[int, list[tuple[int, int]]] = defaultdict(list)
-    for (i, j), size in moves.items():
+    for (i, j), size in cheapest_flow(sizes, capacities).items():
         heapq.heappush(awaited[i], (-size, j))
     placed = []
     for old, number, size, rows in sorted(blocks, key=lambda b: (-b[2], b[0], b[1])):
-        most, new = awaited[old][0]
-        heapq.heapreplace(awaited[old], (most + size, new))
-        placed.append((new, old, number, rows))
+        most, new = awaited[min(old, given_up)][0]
+        heapq.heapreplace(awaited[min(old, given_up)], (most + size, new))
+        placed.append((old, number, new, rows))
+    return placed
+
+
+def first_slots(placed: Sequence[tuple], staying: set[int]) -> list[tuple]:
+    """Each moved block (old shard, number, new shard) with its first slot, behind the rows of a file that stays."""
     slots: dict[int, int] = defaultdict(int)
-    out = []
-    for new, old, number, rows in sorted(placed):
-        out.append((old, number, new, slots[new]))
+    moved = []
+    for old, number, new, rows in sorted(placed, key=lambda p: (p[0] not in staying, p)):
+        if old not in staying:
+            moved.append((old, number, new, slots[new]))
         slots[new] += rows
-    return out
+    return moved
 
 
 def byte_size(text: Column) -> Column:
     return F.coalesce(F.octet_length(text), F.lit(0)).cast("long") + ROW_BYTES
 
 
-def reshard(docs: DataFrame, old_shard: Column, shards: int) -> DataFrame:
-    """Write ``docs`` into ``shards`` shards of near equal bytes, moving as few as possible.
+def reshard(docs: DataFrame, shards: int) -> DataFrame:
+    """Deal the rows of ``docs``, as read from Parquet files, to ``shards`` shards of near equal bytes.
 
-    ``old_shard`` is each row's present shard, from 0; those from ``shards`` on are
-    given up.  Returns the written rows: all columns of ``docs`` and ``slot`` (gapless
-    from 0 in each shard) and ``shard``, which replace older columns of these names.
-    A null text counts as empty, repeated rows are all kept, and an empty table
-    gives no rows.
+    The first files by name are taken for the present shards, the others are given up.  As few
+    bytes as possible are moved.  Returns all columns of ``docs`` and ``slot`` (gapless from
+    0 in each shard) and ``shard``, which replace older columns of these names.  Rows of
+    files that lose nothing are read from there, the others from new files.  Blocks are told
+    by the rows' places in their files, so null and repeated ids spread like others.  A
+    null text counts as empty, repeated rows are all kept, and an empty table gives no rows.
     """
     spark = docs.sparkSession
-    keys = docs.select(
-        old_shard.cast("int").alias("old"), F.xxhash64("doc_id").alias("place"), byte_size(F.col("text")).alias("bytes")
-    )
-    per_old, rows = keys.agg(F.max("old"), F.count("*")).first()
-    number = max(1, -(-max(shards * BLOCKS_PER_SHARD, rows // BLOCK_ROWS) // ((per_old or 0) + 1)))
-    block = F.pmod("place", F.lit(number)).cast("int")
-    sums = keys.groupBy("old", block.alias("block")).agg(F.sum("bytes").alias("bytes"), F.count("*").alias("rows"))
+    located = file_places(docs)
+    files, rows, total = located.agg(F.max("file_no"), F.count("*"), F.sum(byte_size(F.col("text")))).first()
+    number = max(1, -(-max(shards * BLOCKS_PER_SHARD, rows // BLOCK_ROWS) // ((files or 0) + 1)))
+    block = F.pmod(F.xxhash64("file_no", "row_no"), F.lit(number)).cast("int")
+    sums = located.groupBy("file_no", block.alias("block"))
+    sums = sums.agg(F.sum(byte_size(F.col("text"))).alias("bytes"), F.count("*").alias("rows"))
     # One line for each block: their number follows from the settings above, not from the rows of a group.
-    blocks = [tuple(r) for r in sums.collect()]
-    total = sum(b[2] for b in blocks)
+    total = total or 0
     capacities = [total * (j + 1) // shards - total * j // shards for j in range(shards)]
-    plan = spark.createDataFrame(
-        assign_blocks(blocks, capacities), "old_no int, block_no int, new_shard int, first_slot long"
-    )
-    # Several files a shard where it is large, each of whole blocks.
-    files = max(4, -(-total // shards // FILE_BYTES))
-    rows_of = docs.select(F.struct("*").alias("row"), old_shard.cast("int").alias("old"), F.xxhash64("doc_id").alias("place"))
-    placed = rows_of.withColumn("block", block).join(plan, (F.col("old") == F.col("old_no")) & (F.col("block") == F.col("block_no")))
-    placed = placed.withColumn("file", F.pmod(F.xxhash64("old", "block"), F.lit(files)))
-    within = Window.partitionBy("new_shard", "file", "old", "block").orderBy("place", "row.doc_id")
-    slotted = placed.repartition("new_shard", "file").withColumn("slot", F.col("first_slot") + F.row_number().over(within) - 1)
-    kept = [F.col("row")[c].alias(c) for c in docs.columns if c not in ("slot", "shard")]
+    placed = assign_blocks([tuple(r) for r in sums.collect()], capacities)
+    staying = set(range(shards)) - {old for old, _, new, _ in placed if old != new}
+    plan = spark.createDataFrame(first_slots(placed, staying), "old_no int, block_no int, shard int, first_slot long")
+
+    names = [c for c in docs.columns if c not in ("slot", "shard")]
+    stays = F.col("file_no").isin(*staying) if staying else F.lit(False)
+    kept = located.where(stays).select(F.struct(*names).alias("row"), F.col("row_no").alias("slot"), F.col("file_no").alias("shard"))
+    moving = located.where(~stays).select(F.struct(*names).alias("row"), "file_no", "row_no", block.alias("block"))
+    moving = moving.join(plan, (F.col("file_no") == F.col("old_no")) & (F.col("block") == F.col("block_no")))
+    pieces = max(4, -(-total // shards // FILE_BYTES))
+    piece = F.pmod(F.xxhash64("file_no", "block"), F.lit(pieces)).cast("int")
+    within = Window.partitionBy("piece", "file_no", "block").orderBy("row_no")
+    laid = moving.withColumn("piece", F.col("shard") * pieces + piece).repartitionById(shards * pieces, F.col("piece"))
+    slotted = laid.withColumn("slot", F.col("first_slot") + F.row_number().over(within) - 1).select("row", "slot", "shard")
     out = os.path.join(fresh_dir(spark, "shards"), "rows")
-    written = slotted.select(*kept, "slot", F.col("new_shard").alias("shard"))
-    written.sortWithinPartitions("shard", "slot").write.partitionBy("shard").parquet(out)
-    return spark.read.schema(written.schema).parquet(out)
+    slotted.sortWithinPartitions("shard", "slot").write.partitionBy("shard").parquet(out)
+    written = spark.read.schema(slotted.schema).parquet(out)
+    return kept.union(written).select("row.*", "slot", "shard")
 
 
-def file_shards(docs: DataFrame) -> DataFrame:
-    """``docs``, freshly read from files, with ``file_no``: the number of each row's file, by path."""
-    located = docs.withColumn("_path", F.input_file_name())
+def file_places(docs: DataFrame) -> DataFrame:
+    """``docs``, read from Parquet files, with ``file_no`` (by path) and ``row_no``, each row's place in its file."""
+    located = docs.select("*", F.col("_metadata.file_path").alias("_path"), F.col("_metadata.row_index").alias("row_no"))
     paths = sorted(r[0] for r in located.select("_path").distinct().collect())
     numbers = docs.sparkSession.createDataFrame(list(zip(paths, range(len(paths)))), "_name string, file_no int")
     return located.join(F.broadcast(numbers), F.col("_path") == F.col("_name")).drop("_path", "_name")

@@ -1,13 +1,15 @@
 """Encoding, training order, shards, mixtures, search and fixity: round trips and brute force."""
 
+import base64
 import os
-import zlib
+import time
 from collections import Counter
 
 import numpy as np
 import pyarrow as pa
 import pytest
 import sentencepiece
+import tiktoken
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
@@ -16,6 +18,7 @@ from logloom.llm import fixity, metric_tree, mixing, piece_encoding, queries, re
 from logloom.llm.components import connected_components
 from logloom.llm.piece_transducer import PieceTransducer
 from logloom.llm.queries import tokenizer_file
+from logloom.llm.token_packing import TokenPacking
 from logloom.session import fresh_dir
 from tests.llm import plain
 from tests.llm.conftest import table
@@ -67,43 +70,72 @@ def test_permutation_is_one_to_one():
     assert (training_order.permuted(np.arange(1000), 1000, 1) != training_order.permuted(np.arange(1000), 1000, 2)).any()
 
 
-def test_training_order_round_trip(spark, odd_docs, odd_rows, no_docs):
-    import tiktoken
+def encoded(ranks, texts):
+    """The token ids of every text by the vocabulary's own library, and the id that ends a text."""
+    with open(ranks, "rb") as f:
+        known = {base64.b64decode(a): int(b) for a, b in map(bytes.split, f)}
+    encoding = tiktoken.Encoding("own", pat_str=training_order.SPLIT_PATTERN, mergeable_ranks=known, special_tokens={})
+    return [encoding.encode_ordinary(t) for t in texts], len(known)
+
 
+def test_training_order_round_trip(spark, odd_docs, odd_rows, no_docs):
     ranks = tokenizer_file("byte_bpe_50k.tiktoken")
-    ordered = training_order.training_order(odd_docs, ranks, key=3, length=64, shard_bytes=128 * 200)
+    want, end = encoded(ranks, [t for _, t, _ in odd_rows if t is not None])
+    ordered, packing = training_order.training_order(odd_docs, ranks, key=3, length=64, shard_bytes=128 * 200)
     rows = ordered.collect()
     assert [r.slot for r in sorted(rows, key=lambda r: (r.shard, r.byte_offset))] == list(range(len(rows)))
-    assert all(len(r.tokens) == 128 and r.shard == r.slot // 200 for r in rows)
-    with open(ranks, "rb") as f:
-        import base64
-
-        table_ = {base64.b64decode(a): int(b) for a, b in map(bytes.split, f)}
-    encoding = tiktoken.Encoding("own", pat_str=training_order.SPLIT_PATTERN, mergeable_ranks=table_, special_tokens={})
-    want = Counter(t for _, text, _ in odd_rows if text is not None for t in encoding.encode_ordinary(text))
-    got = Counter(t for r in rows for t in np.frombuffer(r.tokens, "<u2").tolist())
-    got.pop(len(table_))
-    assert got == want
+    assert all(r.shard == r.slot // 200 for r in rows)
+    tokens = {r.slot: packing.unpack(r.packed, 64) for r in rows}
+    assert Counter(np.concatenate(list(tokens.values())).tolist()) - Counter({end: 10**9}) == Counter(t for text in want for t in text)
     # Each sequence names the documents whose tokens it holds.
     assert {i for r in rows for i in r.doc_ids} == {i for i, t, _ in odd_rows if t is not None}
     folder = fresh_dir(spark, "bins")
-    for r in training_order.write_shards(ordered, "file://" + folder).collect():
+    for r in training_order.write_shards(ordered, packing, "file://" + folder, 64).collect():
         with open(r.path, "rb") as f:
-            assert f.read() == b"".join(x.tokens for x in sorted(rows, key=lambda x: x.slot) if x.shard == r.shard)
-    assert training_order.training_order(no_docs, ranks, key=3).collect() == []
+            assert f.read() == b"".join(tokens[slot].astype("<u2").tobytes() for slot in sorted(tokens) if slot // 200 == r.shard)
+    assert training_order.training_order(no_docs, ranks, key=3)[0].collect() == []
+
+
+def test_texts_keep_the_order_of_their_tokens(odd_docs, odd_rows):
+    ranks = tokenizer_file("byte_bpe_50k.tiktoken")
+    want, end = encoded(ranks, [t for _, t, _ in odd_rows if t is not None])
+    packing = training_order.token_packing(odd_docs, ranks)
+    found = Counter()
+    parts = {}
+    for r in sorted(training_order.packed_sequences(odd_docs, ranks, packing, 64).collect(), key=lambda r: (r.part, r.number)):
+        parts.setdefault(r.part, []).extend(packing.unpack(r.packed, 64).tolist())
+    for ids in parts.values():
+        text = []
+        for token in ids:
+            if token == end:
+                found[tuple(text)] += 1
+                text = []
+            else:
+                text.append(token)
+    # End tokens also fill up the last sequence of a partition.
+    assert found - Counter({(): 10**9}) == Counter(map(tuple, want)) - Counter({(): 10**9})
+
+
+def test_packing_round_trip():
+    rng = np.random.default_rng(1)
+    packing = TokenPacking(rng.permutation(1 << 16)[:3000])
+    ids = np.concatenate([rng.integers(0, 1 << 16, (50, 40)), packing.ids[rng.integers(0, 300, (50, 40))]]).astype(np.uint16)
+    assert [packing.unpack(p, 40).tolist() for p in packing.pack(ids)] == ids.tolist()
+    assert packing.pack(ids[:0]) == []
 
 
 def test_training_order_is_read_from_its_shards(spark, odd_docs, tmp_path, monkeypatch):
     folder = fresh_dir(spark, "shards")
     odd_docs.select("doc_id", "text").write.parquet(str(tmp_path / "documents.parquet"))
     monkeypatch.setattr(queries, "fresh_dir", lambda *_: folder)
-    got = queries.training_order(spark, str(tmp_path)).collect()
+    got = sorted(queries.training_order(spark, str(tmp_path)).collect(), key=lambda r: r.slot)
     files = sorted(os.listdir(folder))
-    assert files and b"".join(open(os.path.join(folder, f), "rb").read() for f in files) == b"".join(r.tokens for r in sorted(got, key=lambda r: r.slot))
+    assert files and b"".join(open(os.path.join(folder, f), "rb").read() for f in files) == b"".join(r.tokens for r in got)
     docs = spark.read.parquet(str(tmp_path / "documents.parquet"))
-    want = training_order.training_order(docs, tokenizer_file("byte_bpe_50k.tiktoken"), queries.ORDER_KEY)
-    key = lambda r: r.slot
-    assert sorted(got, key=key) == sorted(want.collect(), key=key)
+    ordered, packing = training_order.training_order(docs, tokenizer_file("byte_bpe_50k.tiktoken"), queries.ORDER_KEY)
+    want = sorted(ordered.collect(), key=lambda r: r.slot)
+    assert [(r.slot, r.byte_offset, r.doc_ids) for r in got] == [(r.slot, r.byte_offset, r.doc_ids) for r in want]
+    assert [r.tokens for r in got] == [packing.unpack(r.packed, training_order.SEQUENCE_TOKENS).astype("<u2").tobytes() for r in want]
 
 
 def test_flow_moves_the_fewest_bytes():
@@ -114,14 +146,58 @@ def test_flow_moves_the_fewest_bytes():
         resharding.cheapest_flow([5], [4])
 
 
-def test_resharding_keeps_all_rows(odd_docs, odd_rows, no_docs):
-    moved = resharding.reshard(odd_docs, F.coalesce(F.col("doc_id") % 3, F.lit(0)), 4)
+def fewest_moved(sizes, capacities):
+    """Bytes that don't fit into their own shard, or have none, must move; no others."""
+    return sum(max(0, s - (capacities[i] if i < len(capacities) else 0)) for i, s in enumerate(sizes))
+
+
+def test_flow_equals_the_bound_for_any_sizes():
+    rng = np.random.default_rng(5)
+    for _ in range(300):
+        sizes = rng.integers(0, 40, rng.integers(1, 9)).tolist()
+        parts = rng.integers(1, 6)
+        capacities = [sum(sizes) * (j + 1) // parts - sum(sizes) * j // parts for j in range(parts)]
+        moves = resharding.cheapest_flow(sizes, capacities)
+        assert sum(v for (i, j), v in moves.items() if i != j) == fewest_moved(sizes, capacities)
+        assert [sum(v for (i, _), v in moves.items() if i == k) for k in range(len(sizes))] == sizes
+
+
+def test_many_files_are_planned_quickly():
+    blocks = [(i, 0, 900 + i % 200, 10) for i in range(200_000)]
+    total = sum(b[2] for b in blocks)
+    start = time.monotonic()
+    placed = resharding.assign_blocks(blocks, [total // 24 + 1] * 24)
+    assert time.monotonic() - start < 20
+    held = Counter()
+    for (_, _, size, _), (_, _, new, _) in zip(sorted(blocks, key=lambda b: (-b[2], b[0])), placed):
+        held[new] += size
+    assert max(held.values()) - min(held.values()) < 3000
+
+
+def stored(docs, path, files):
+    docs.repartition(files).write.parquet(str(path))
+    return docs.sparkSession.read.parquet(str(path))
+
+
+@pytest.mark.parametrize("files", [1, 3, 9])
+def test_resharding_keeps_all_rows(odd_docs, odd_rows, tmp_path, files):
+    moved = resharding.reshard(stored(odd_docs, tmp_path / "docs", files), 4)
+    assert set(moved.columns) == set(odd_docs.columns) | {"slot", "shard"}
     rows = moved.collect()
     assert Counter((r.doc_id, r.text, r.source) for r in rows) == Counter(odd_rows)
     for shard in {r.shard for r in rows}:
         slots = sorted(r.slot for r in rows if r.shard == shard)
         assert slots == list(range(len(slots)))
-    assert zlib.crc32(b"") == 0 and resharding.reshard(no_docs, F.lit(0), 4).collect() == []
+
+
+def test_rows_without_ids_spread_and_whole_files_stay(spark, no_docs, tmp_path):
+    docs = stored(table(spark, [(None, "same text", None)] * 2400), tmp_path / "docs", 8)
+    held = Counter(r.shard for r in resharding.reshard(docs, 6).collect())
+    assert len(held) == 6 and max(held.values()) - min(held.values()) < 40
+    moved = resharding.reshard(docs, 6).select("shard", "slot", F.input_file_name().alias("path")).collect()
+    # Six of the eight files are still read where they were.
+    assert len({(r.shard, r.path) for r in moved if str(tmp_path) in r.path}) == 6
+    assert resharding.reshard(stored(no_docs, tmp_path / "none", 1), 4).collect() == []
 
 
 def test_mixture(odd_docs, odd_rows, no_docs):
