@@ -62,7 +62,9 @@ def _ips(text: str) -> Iterator[tuple[int, int]]:
     at = 0
     while m := _IP.search(text, at):
         at = m.end()
-        if all(len(part.lstrip("0")) <= 3 and int(part) <= 255 for part in m.group().split(".")):
+        # Parts may have any number of leading zeros, more than int() takes.
+        parts = [part.lstrip("0") for part in m.group().split(".")]
+        if all(len(part) <= 3 and int(part or 0) <= 255 for part in parts):
             yield m.span()
 
 
