@@ -3,8 +3,11 @@
 A line that stands in many documents of one host is navigation, a notice or an
 advertisement.  Such lines are found by counting, over the whole corpus, how many
 different texts of a host hold each normalised line.  They are cut from the texts,
-and a document that loses most of itself is rejected.  Near copies of one text share
-their lines too, but also all the rest; so a line counts only if the texts around it differ.
+and a document that loses most of itself is rejected.
+
+Near copies of one text share their lines too, but also nearly all the rest.  So a line
+counts only if the texts that hold it have enough of their own beside it.  Short lines, such as headings,
+stand in many good texts; they are cut only where most texts of a host have them.
 """
 
 from __future__ import annotations
@@ -18,6 +21,8 @@ from logloom.llm.storage import staged
 
 SEPARATORS = r"[\x20\x09-\x0D]+"
 SYMBOLS = r"[#*$%&|<>]"
+# Words of the runs by which near copies of a line are told.
+MARK_WORDS = 5
 
 
 @dataclass(frozen=True)
@@ -28,9 +33,10 @@ class QualityLimits:
     max_repeat_percent: int = 50
     line_texts: int = 20  # a common line stands in at least so many different texts of its host,
     line_share: float = 0.1  # and in more than this share of them,
-    line_limit: int = 40  # or in so many, however large the host is
-    min_own_share: float = 0.2  # texts with less of their own don't show whether a line is common;
-    min_different: float = 0.5  # of the others that hold it, this share must differ in the rest
+    line_limit: int = 40  # or in so many, however large the host is;
+    short_words: int = 5  # a line with fewer words
+    short_share: float = 0.5  # has to stand in more than this share
+    own_share: float = 1 / 9  # what two texts have of their own at a similarity of 0.8
     max_cut_share: float = 0.5  # a document losing more of its characters is rejected
 
 
@@ -103,49 +109,55 @@ def text_key() -> Column:
 
 
 def line_key(source: Column, line: Column) -> Column:
-    """Hash of a host's line without regard to case and spacing; null for a line without words."""
+    """Hash of a host's line without regard to case and spacing; null for a line without letters or digits."""
     plain = F.trim(F.regexp_replace(F.lower(line), SEPARATORS, " "))
-    return F.when(plain != "", F.xxhash64(source, plain))
+    return F.when(plain.rlike(r"[\p{L}\p{N}]"), F.xxhash64(source, plain))
 
 
 def host_lines(docs: DataFrame) -> DataFrame:
-    """source, text_key, place, ``line`` (its key), chars and ``mark`` of every line with words.
+    """source, text_key, ``line`` (its key), chars, words and ``mark`` of every line with letters or digits.
 
-    Copies of one text count once.  ``mark`` is the least hash of the line's three-word
-    windows, on which near copies of a line mostly agree.
+    Copies of one text count once.  ``mark`` is the least hash of the line's runs of five
+    words, on which near copies of a line mostly agree.
     """
     lines = docs.select("source", text_key().alias("text_key"), F.posexplode(F.split("text", "\n")).alias("place", "raw"))
+    key = line_key(F.col("source"), F.col("raw"))
     lines = lines.select(
-        "source", "text_key", "place", line_key(F.col("source"), F.col("raw")).alias("line"), F.length("raw").alias("chars"), words_of(F.col("raw")).alias("words")
-    ).where(F.col("line").isNotNull())
-    window = lambda word, i: F.xxhash64(word, F.get(F.col("words"), i + 1), F.get(F.col("words"), i + 2))
-    windows = F.slice(F.transform("words", window), 1, F.greatest(F.size("words") - 2, F.lit(1)))
-    return lines.withColumn("mark", F.array_min(windows)).drop("words").distinct()
+        "source", "text_key", "place", key.alias("line"), F.length("raw").alias("chars"), words_of(F.col("raw")).alias("words")
+    )
+    later = lambda i: [F.get(F.col("words"), i + n) for n in range(1, MARK_WORDS)]
+    runs = F.slice(F.transform("words", lambda word, i: F.xxhash64("source", word, *later(i))), 1, F.greatest(F.size("words") - MARK_WORDS + 1, F.lit(1)))
+    return lines.where(F.col("line").isNotNull()).withColumn("mark", F.array_min(runs)).withColumn("words", F.size("words")).distinct()
 
 
 def common_lines(docs: DataFrame, limits: QualityLimits) -> DataFrame:
     """For each text with common lines: ``cut_key``, their characters and their keys as ``common``."""
     lines = staged(host_lines(docs), "lines")
-    often = lines.groupBy("source", F.col("line").alias("often")).agg(F.countDistinct("text_key").alias("holders"))
+    often = lines.groupBy("source", F.col("line").alias("often")).agg(
+        F.countDistinct("text_key").alias("holders"), F.max("words").alias("words")
+    )
     often = staged(often.where(F.col("holders") >= limits.line_texts), "frequent-lines")
-    rare = F.col("often").isNull()
-    texts = lines.join(often.select("often"), F.col("line") == F.col("often"), "left").groupBy("text_key").agg(
-        F.sum("chars").alias("chars"),
-        F.sum(F.when(rare, F.col("chars")).otherwise(0)).alias("own_chars"),
-        F.min(F.when(rare, F.col("mark"))).alias("mark"),
-        F.collect_list(F.when(~rare, F.struct("line", "chars"))).alias("shared"),
+    known = lines.groupBy(F.col("mark").alias("known")).agg(F.countDistinct("text_key").alias("texts"))
+    known = staged(known.where(F.col("texts") >= limits.line_texts).select("known"), "frequent-marks")
+    # What a text has of its own: lines that few others have in this or nearly this form.
+    texts = (
+        lines.join(known, F.col("mark") == F.col("known"), "left")
+        .join(often.select("often"), F.col("line") == F.col("often"), "left")
+        .groupBy("text_key")
+        .agg(
+            (F.sum(F.when(F.col("known").isNull(), F.col("chars")).otherwise(0)) / F.sum("chars")).alias("own"),
+            F.collect_list(F.when(F.col("often").isNotNull(), F.struct("line", "chars"))).alias("shared"),
+        )
     )
     texts = staged(texts.where(F.size("shared") > 0), "texts-with-frequent-lines")
-    telling = texts.where(F.col("own_chars") >= limits.min_own_share * F.col("chars"))
-    around = telling.select("mark", F.explode(F.array_distinct("shared.line")).alias("line"))
-    around = around.groupBy("line").agg(F.count("*").alias("texts_around"), F.countDistinct("mark").alias("different"))
+    around = texts.select("own", F.explode(F.array_distinct("shared.line")).alias("line")).groupBy("line").agg(F.avg("own").alias("own"))
     hosts = docs.groupBy(F.col("source").alias("host")).agg(F.countDistinct(text_key()).alias("texts"))
     common = often.join(around, F.col("often") == F.col("line")).join(hosts, F.col("source").eqNullSafe(F.col("host")))
-    common = common.where(
-        ((F.col("holders") > limits.line_share * F.col("texts")) | (F.col("holders") >= limits.line_limit))
-        & (F.col("different") >= limits.line_texts)
-        & (F.col("different") >= limits.min_different * F.col("texts_around"))
+    holders, texts_of_host = F.col("holders"), F.col("texts")
+    everywhere = F.when(F.col("words") < limits.short_words, holders > limits.short_share * texts_of_host).otherwise(
+        (holders > limits.line_share * texts_of_host) | (holders >= limits.line_limit)
     )
+    common = common.where(everywhere & (F.col("own") >= limits.own_share))
     common = staged(common.select(F.col("often").alias("cut")), "common-lines")
     cuts = texts.select("text_key", F.inline("shared")).join(common, F.col("line") == F.col("cut"))
     cuts = cuts.groupBy(F.col("text_key").alias("cut_key")).agg(F.sum("chars").alias("cut_chars"), F.collect_set("line").alias("common"))

@@ -56,6 +56,23 @@ def test_near_copies_are_not_taken_for_common_lines(spark):
     assert len(report) == 300 and all(r.kept and r.cut_chars == 0 for r in report)
 
 
+@pytest.mark.parametrize("own_words", [12, 22])
+def test_pages_that_are_mostly_menu_are_rejected(spark, own_words):
+    rng = random.Random(own_words)
+    menu = "\n".join(sentence(rng, 10) for _ in range(8))
+    pages = [(i, f"{menu}\n{sentence(rng, own_words)}", "a") for i in range(300)]
+    report = line_quality.quality_report(table(spark, pages)).collect()
+    assert len(report) == 300 and not any(r.kept or r.base_failed for r in report)
+
+
+def test_short_lines_of_good_texts_stay(spark):
+    """Made-up texts of one host; some hold a heading and a closing brace on lines of their own."""
+    rng = random.Random(12)
+    rows = [(i, sentence(rng, 70) + ("\nReferences\n}\n" + sentence(rng, 9) if i < 60 else ""), "a") for i in range(1000)]
+    docs = table(spark, rows)
+    assert {r.doc_id: r.text for r in line_quality.keep_good_texts(docs).collect()} == {i: t for i, t, _ in rows}
+
+
 def test_near_duplicates(odd_docs, odd_rows, no_docs):
     marks = {i: plain.fingerprint(t) for i, t, _ in odd_rows}
     roots = plain.groups(marks, 2)
@@ -206,3 +223,10 @@ def test_licence_size_bounds_lose_no_match():
         grams = set(rng.sample(sorted(template), -(-len(template) * 4 // 5)))
         dice = 2 * len(grams) / (len(grams) + len(template))
         assert (index.best(grams) is not None) or dice < 0.8, name
+
+
+def test_long_runs_of_zeros_in_addresses(spark):
+    zeros = "0" * 5000
+    rows = [(1, f"see {zeros}.1.1.1 there", "s"), (2, f"{zeros}256.1.1.1", "s"), (3, f"9.9.{zeros}255.{zeros}", "s")]
+    found = {r.doc_id: (r.n_ip, r.spans) for r in personal_data.personal_data(table(spark, rows)).collect()}
+    assert found[1] == (1, "ip:4:5010") and found[2][0] == 0 and found[3] == (1, "ip:0:10008")
