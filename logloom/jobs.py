@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from logloom.operators.layout import tag_partition
 from logloom.operators.sampling import bernoulli_sample
-from logloom.plans import access, activity, clicks, students, traffic, visits, words
+from logloom.plans import access, access_table, activity, clicks, students, traffic, visits, words
 from logloom.plans.daily_job import fresh_warehouse
 from logloom.session import fresh_dir
 from logloom.sources.tables import numbered_lines, read_table, read_text_lines, table_path
@@ -33,6 +33,7 @@ SAMPLE_FRACTION = 0.3
 SAMPLE_SEED = 105
 DECORATION = {"prefix": "hello", "suffix": "welcome"}
 RUN_DAY = "2025-03-15"
+FUNNEL_PAGES = ["/course/list", "/course/detail", "/cart", "/order/submit"]
 
 
 def _t(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
@@ -361,6 +362,28 @@ def user_sessions(spark, base_dir):
     return clicks.user_sessions(_t(spark, base_dir, "weblog_lines"))
 
 
+def peak_concurrent_visits(spark, base_dir):
+    return clicks.peak_concurrent_visits(_t(spark, base_dir, "weblog_lines"))
+
+
+def conversion_funnel(spark, base_dir):
+    return clicks.conversion_funnel(_t(spark, base_dir, "weblog_lines"), FUNNEL_PAGES)
+
+
+def weekly_active_users(spark, base_dir):
+    return clicks.weekly_active_users(_t(spark, base_dir, "weblog_lines"))
+
+
+def access_log_table(spark, base_dir):
+    """The typed access log as read from its table, loaded twice to show that it may be."""
+    location = fresh_dir(spark, "access_log")
+    database = f"access_{uuid.uuid4().hex[:10]}"
+    create_database(spark, database, location)
+    for _ in range(2):
+        access_table.load_access_log(_t(spark, base_dir, "access_lines"), f"{database}.access_log", f"{database}.quarantine", location)
+    return spark.table(f"{database}.access_log").select(*(c for c, _ in access_table.ACCESS_SCHEMA))
+
+
 def page_flow(spark, base_dir):
     return clicks.page_flow(_t(spark, base_dir, "weblog_lines"))
 
