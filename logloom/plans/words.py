@@ -16,13 +16,14 @@ from pyspark.sql import functions as F
 
 from logloom.functions.text import tokens
 from logloom.operators.ranking import top_n
-from logloom.operators.sketches import misra_gries
 
 RECORD_KEY = ["topic", "part", "pos"]
 # HyperLogLog relative standard error for distinct words (4 sigma inside 2 %).
 DISTINCT_WORDS_RSD = 0.005
 HEAVY_SHARE = 0.01
 HEAVY_ERROR_SHARE = 0.001
+# Counters of the frequent-items sketch for one unit of allowed error.
+COUNTERS = 10
 
 
 def distinct_records(records: DataFrame) -> DataFrame:
@@ -78,17 +79,12 @@ def approx_distinct_words(records: DataFrame, rsd: float = DISTINCT_WORDS_RSD) -
 def approx_top_words(records: DataFrame, share: float = HEAVY_SHARE, error_share: float = HEAVY_ERROR_SHARE) -> DataFrame:
     """Words making up at least ``share`` of all words, with estimated counts.
 
-    Misra-Gries summaries with ``k`` counters undercount by at most
-    ``N / (k + 1)``; ``k`` is chosen so that this is half the allowed error.  The
-    estimate is reported half an error bound up, so it lies within
-    ``error_share * N`` of the truth; a word is kept when its lower bound could
-    still reach ``share``, which keeps every word at ``share`` and drops every
-    word below ``share - error_share``.
+    Spark's frequent-items sketch keeps so many counters that an estimate is off by far
+    less than ``error_share`` of all words.  Words between ``share - error_share`` and
+    ``share`` may be among the result, rarer ones never are.
     """
-    k = int(2 / error_share)
-    summary, n_words = misra_gries(words(records), "word", k)
-    slack = n_words / (k + 1)
-    threshold = share * n_words - slack
-    return summary.where(F.col("est") >= F.lit(threshold)).select(
-        "word", F.round(F.col("est") + F.lit(slack / 2)).cast("long").alias("est_cnts")
-    )
+    most = int(1 / (share - error_share)) + 1
+    sketch = F.expr(f"approx_top_k(word, {most}, {int(COUNTERS / error_share)})")
+    found = words(records).agg(sketch.alias("top"), F.count(F.lit(1)).alias("n_words")).select("n_words", F.inline("top"))
+    heavy = F.col("count") >= (share - error_share / 2) * F.col("n_words")
+    return found.where(heavy).select(F.col("item").alias("word"), F.col("count").alias("est_cnts"))

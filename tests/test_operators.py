@@ -13,7 +13,7 @@ from logloom.operators.range_join import (
     range_lookup,
 )
 from logloom.operators.ranking import global_position, ranked_list, top_n_distinct_values
-from logloom.operators.sketches import misra_gries
+from logloom.plans.words import approx_top_words
 
 
 def _ranges():
@@ -100,20 +100,16 @@ def test_partition_per_key_gives_each_key_one_partition(spark):
     assert laid.rdd.getNumPartitions() == len(by_key)
 
 
-def test_misra_gries_error_bound(spark):
+def test_approximate_top_words_keep_their_error(spark):
+    """Made-up messages of one word each: some just above, some just below one in a hundred."""
     rng = random.Random(5)
-    items = ["hot"] * 3000 + ["warm"] * 800 + [f"w{rng.randrange(4000)}" for _ in range(6000)]
+    items = ["hot"] * 30_000 + ["warm"] * 1100 + ["cool"] * 850 + [f"w{rng.randrange(40_000)}" for _ in range(68_050)]
     rng.shuffle(items)
-    df = spark.createDataFrame([(w,) for w in items], "w string").repartition(6)
-    k = 50
-    summary, n = misra_gries(df, "w", k)
-    assert n == len(items)
-    est = {r.w: r.est for r in summary.collect()}
-    true = {}
-    for w in items:
-        true[w] = true.get(w, 0) + 1
-    for w, c in true.items():
-        assert c - n / (k + 1) <= est.get(w, 0) <= c
+    rows = [("t", 0, i, " ".join(items[i : i + 50])) for i in range(0, len(items), 50)]
+    records = spark.createDataFrame(rows, "topic string, part int, pos long, value string").repartition(6)
+    found = {r.word: r.est_cnts for r in approx_top_words(records).collect()}
+    assert set(found) == {"hot", "warm"}
+    assert abs(found["hot"] - 30_000) <= 100 and abs(found["warm"] - 1100) <= 100
 
 
 def _plan(df) -> str:
