@@ -22,7 +22,7 @@ ACCESS_SCHEMA = [
     ("day", "string"),
 ]
 FIELDS = 8
-# Written for a line in quarantine, so that both tables are partitioned.
+# A line that doesn't fit stays as it is, in the partition of its reason.
 QUARANTINE_SCHEMA = [("line_id", "bigint"), ("value", "string"), ("reason", "string")]
 
 
