@@ -17,7 +17,20 @@ NAMES = {
     "ISC": ["ISC License"],
     "Unlicense": ["Unlicense"],
     "CC0-1.0": ["Creative Commons Zero v1.0 Universal License", "CC0 1.0 Universal License"],
+    "BSL-1.0": ["Boost Software License, Version 1.0"],
+    "EPL-1.0": ["Eclipse Public License v1.0", "Eclipse Public License, version 1.0"],
+    "EPL-2.0": ["Eclipse Public License v2.0", "Eclipse Public License, version 2.0"],
 }
+# The Creative Commons licences: conditions in short and in full, and the name of each version.
+CREATIVE_COMMONS = {
+    "BY": "Attribution",
+    "BY-SA": "Attribution-ShareAlike",
+    "BY-NC": "Attribution-NonCommercial",
+    "BY-ND": "Attribution-NoDerivatives",
+    "BY-NC-SA": "Attribution-NonCommercial-ShareAlike",
+    "BY-NC-ND": "Attribution-NonCommercial-NoDerivatives",
+}
+CREATIVE_COMMONS_VERSIONS = {"2.0": "Generic", "3.0": "Unported", "4.0": "International"}
 # The GNU licences: name, version, and the mark that follows "free software" in their notice.
 GNU = {
     "GPL-3.0": ("General", "3", ":"),
@@ -88,18 +101,6 @@ LICENCE_TEXTS = {
         "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby "
         "granted, provided that the above copyright notice and this permission notice appear in all copies.",
     ],
-    "CC-BY-4.0": [
-        "Licensed under CC BY 4.0.",
-        "This work is licensed under a Creative Commons Attribution 4.0 International License.",
-    ],
-    "CC-BY-SA-4.0": [
-        "Licensed under CC BY-SA 4.0.",
-        "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License.",
-    ],
-    "CC-BY-NC-4.0": [
-        "Licensed under CC BY-NC 4.0.",
-        "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License.",
-    ],
 }
 LICENCE_TEXTS |= {
     "BSD-2-Clause": [_BSD[0] + _BSD[2]],
@@ -109,7 +110,33 @@ LICENCE_TEXTS |= {
         "use, compile, sell, or distribute this software, either in source code form or as a compiled binary, for any "
         "purpose, commercial or non-commercial, and by any means.",
     ],
+    "BSL-1.0": [
+        "Permission is hereby granted, free of charge, to any person or organization obtaining a copy of the software and "
+        'accompanying documentation covered by this license (the "Software") to use, reproduce, display, distribute, '
+        "execute, and transmit the Software, and to prepare derivative works of the Software, and to permit third-parties "
+        "to whom the Software is furnished to do so, all subject to the following: The copyright notices in the Software "
+        "and this entire statement, including the above license grant, this restriction and the following disclaimer, must "
+        "be included in all copies of the Software, in whole or in part, and all derivative works of the Software, unless "
+        "such copies or derivative works are solely in the form of machine-executable object code generated by a source "
+        'language processor. THE SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND, EXPRESS OR IMPLIED, INCLUDING '
+        "BUT NOT LIMITED TO THE WARRANTIES OF MERCHANTABILITY, FITNESS FOR A PARTICULAR PURPOSE, TITLE AND "
+        "NON-INFRINGEMENT. IN NO EVENT SHALL THE COPYRIGHT HOLDERS OR ANYONE DISTRIBUTING THE SOFTWARE BE LIABLE FOR ANY "
+        "DAMAGES OR OTHER LIABILITY, WHETHER IN CONTRACT, TORT OR OTHERWISE, ARISING FROM, OUT OF OR IN CONNECTION WITH "
+        "THE SOFTWARE OR THE USE OR OTHER DEALINGS IN THE SOFTWARE.",
+    ],
 }
+for _version in ("1.0", "2.0"):
+    LICENCE_TEXTS[f"EPL-{_version}"] = [
+        "This program and the accompanying materials are made available under the terms of the Eclipse Public License "
+        f"{mark}{_version}" for mark in ("", "v")
+    ]
+    LICENCE_TEXTS[f"EPL-{_version}"].append(f"under the terms of the Eclipse Public License {_version}")
+for _short, _conditions in CREATIVE_COMMONS.items():
+    for _version, _scope in CREATIVE_COMMONS_VERSIONS.items():
+        LICENCE_TEXTS[f"CC-{_short}-{_version}"] = [
+            f"Licensed under CC {_short} {_version}.",
+            f"This work is licensed under a Creative Commons {_conditions} {_version} {_scope} License.",
+        ]
 
 
 def full_text(licence: str) -> str:
@@ -123,7 +150,12 @@ def _gnu_notices(name: str, version: str, mark: str) -> list[str]:
         f"is free software{mark} you can redistribute it and/or modify it under the terms of the {licence} as published "
         f"by the Free Software Foundation{',' if mark == ':' else ';'} either version {version} of the License, or (at your option) any later version."
     )
+    short, number = f"{name[0].replace('G', '')}GPL", version.removesuffix(".0")
     return [
+        f"GNU {short} v{number}",
+        f"GNU {short}v{number}",
+        f"GNU {short} version {number}",
+        f"under the {short}v{number}",
         f"This work is licensed under the {licence}, version {version}.",
         f"Licensed under the {licence} v{version.removesuffix('.0')}.",
         f"Licensed under the {licence} v{version if '.' in version else version + '.0'}.",
@@ -137,6 +169,10 @@ for _licence, _names in NAMES.items():
 for _licence, _form in GNU.items():
     _known = LICENCE_TEXTS.setdefault(_licence, [])
     _known.extend(text for text in _gnu_notices(*_form) if text not in _known)
+# Tags name a licence by its identifier.  They are given without the words that all tags share,
+# as an unknown identifier after the same words would otherwise be taken for a known one.
+for _licence in LICENCE_TEXTS.keys() - {"BSD"}:
+    LICENCE_TEXTS[_licence] += [f"Identifier: {_licence}", f"License: {_licence}"]
 for _licence in FULL:
     LICENCE_TEXTS[_licence].append(full_text(_licence))
 # The Affero licence is the General one with its own name and a section on use over a network.

@@ -216,6 +216,24 @@ def test_related_licences_are_told_apart():
             assert stated(f"Some words before.\n{text}\nAnd some after.") == [licence], text[:80]
 
 
+@pytest.mark.parametrize("text, licence", [
+    ("// SPDX-License-Identifier: MIT", "MIT"), ("# SPDX-License-Identifier: Apache-2.0", "Apache-2.0"), ("License: MIT", "MIT"),
+    ("SPDX-License-Identifier: GPL-2.0-or-later", "GPL-2.0"), ("SPDX-License-Identifier: BSD-3-Clause", "BSD-3-Clause"),
+    ("Distributed under the terms of the GNU GPL v3.", "GPL-3.0"), ("It is free under the LGPLv2.1 for all.", "LGPL-2.1"),
+    ("Distributed under the Boost Software License, Version 1.0.", "BSL-1.0"), ("License: CC-BY-NC-ND-3.0", "CC-BY-NC-ND-3.0"),
+    ("This program is made available under the terms of the Eclipse Public License 2.0", "EPL-2.0"),
+    ("SPDX-License-Identifier: Other", None), ("The license identifier is on the first line.", None),
+    ("Distributed under the terms of the GNU project.", None), ("You need a license to fish here.", None),
+])
+def test_short_statements(text, licence):
+    index = licences.LicenceIndex(licences.LICENCE_TEXTS, 0.8)
+    assert [m["licence"] for m in index.matches(f"First line.\n{text}\nLast line.")] == ([licence] if licence else [])
+
+
+def test_no_licences_in_an_empty_table(no_docs):
+    assert licences.licence_statements(no_docs).collect() == []
+
+
 def test_licence_size_bounds_lose_no_match():
     index = licences.LicenceIndex(licences.LICENCE_TEXTS, 0.8)
     rng = random.Random(4)
