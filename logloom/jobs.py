@@ -411,3 +411,14 @@ def weblog_load_audit(spark, base_dir):
     clicks.append_load_audit(lines.where(lines["day"] < RUN_DAY), table)
     clicks.append_load_audit(lines, table)
     return spark.table(table)
+
+
+def linked_users(spark, base_dir):
+    return clicks.linked_users(_t(spark, base_dir, "weblog_lines"))
+
+
+def purge_inactive_users(spark, base_dir):
+    """Rows deleted from and left in the four activity tables, filled from all days before."""
+    wh = fresh_warehouse(spark, fresh_dir(spark, "warehouse"))
+    wh.backfill(_t(spark, base_dir, "weblog_lines"))
+    return wh.purge_inactive()

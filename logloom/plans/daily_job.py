@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logloom.plans.activity import LOG_COLUMNS, daily_active, load_weblog, new_users, user_history
+from logloom.session import checkpointed
 from logloom.sources.warehouse import (
     create_database,
     create_table,
@@ -33,6 +34,8 @@ from logloom.sources.warehouse import (
 LOG_SCHEMA = [("ip", "string"), ("uid", "string"), ("access_time", "string"), ("url", "string"), ("day", "string")]
 HISTORY_SCHEMA = [("uid", "string"), ("first_day", "string")]
 DATA_COLUMNS = ["ip", "uid", "access_time", "url"]
+# Users not seen for longer are deleted by a purge.
+KEPT_DAYS = 14
 
 
 class ActivityWarehouse:
@@ -135,6 +138,34 @@ class ActivityWarehouse:
         names = [(n,) for n in names if before is None or n < before]
         return self.spark.createDataFrame(names, f"{column} string")
 
+    # Data retention ----------------------------------------------------
+
+    def purge_inactive(self, days: int = KEPT_DAYS) -> DataFrame:
+        """Delete users not seen in the last ``days`` days before the latest one from all tables.
+
+        Returns the rows ``removed`` and ``kept`` per table.  Who is inactive is read from the
+        log, which is therefore purged last: a run that stopped half-way finds the same users
+        again, and running it once more completes the tables.
+        """
+        log = self.spark.table(self.web_log)
+        latest = F.lit(log.agg(F.max("day")).first()[0]).cast("date")
+        seen = log.where("uid IS NOT NULL").groupBy("uid").agg(F.max("day").cast("date").alias("last"))
+        inactive = checkpointed(seen.where(F.date_diff(latest, "last") > days).select("uid"))
+        tables = [("history", self.history, "first_day"), ("new_day", self.new, "day"), ("active_day", self.active, "day")]
+        counts = [(name, *self._delete(table, part, inactive)) for name, table, part in [*tables, ("web_log", self.web_log, "day")]]
+        return self.spark.createDataFrame(counts, "table_name string, removed bigint, kept bigint")
+
+    def _delete(self, table: str, part: str, users: DataFrame) -> tuple[int, int]:
+        """Delete the users' rows, writing only partitions that hold some; returns rows deleted and left."""
+        rows = self.spark.table(table)
+        found = rows.join(users, "uid", "left_semi").groupBy(part).count().collect()  # one row per partition
+        if found:
+            touched = rows.where(F.col(part).isin([r[0] for r in found]))
+            left = checkpointed(touched.join(users, "uid", "left_anti").select(*rows.columns))
+            stale = self.spark.createDataFrame([(r[0],) for r in found], f"{part} string")
+            overwrite_partitions(left, table, part, stale=stale)
+        return sum(r["count"] for r in found), self.spark.table(table).count()
+
     # Reading back ------------------------------------------------------
 
     def log_rows(self) -> DataFrame:
