@@ -8,9 +8,8 @@ small); running counts live in the checkpointed state store.
 from __future__ import annotations
 
 import os
+from collections.abc import Iterable, Mapping
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -87,23 +86,23 @@ def read_batch_traffic(spark: SparkSession, output_dir: str) -> DataFrame:
     return rows.select("batch_id", "province", "cnts")
 
 
-def extend_streaks(lines: pd.DataFrame, state: tuple | None) -> tuple:
+def extend_streaks(lines: Mapping[str, Iterable], state: tuple | None) -> tuple:
     """Fold an address's new lines into (present run of failures, its first line, longest run, its first line)."""
     run, run_start, longest, longest_start = state or (0, 0, 0, 0)
-    failed, ids = lines["failed"].to_numpy(), lines["line_id"].to_numpy()
-    # Failures with no success between them have the same number.
-    run_no = np.cumsum(~failed)
-    lengths = np.bincount(run_no[failed], minlength=run_no[-1] + 1)
-    starts = np.zeros(len(lengths), np.int64)
-    first = np.flatnonzero(failed & ~np.r_[False, failed[:-1]])
-    starts[run_no[first]] = ids[first]
-    if run:
-        lengths[0] += run
-        starts[0] = run_start
-    best = int(lengths.argmax())
-    if lengths[best] > longest:
-        longest, longest_start = lengths[best], starts[best]
-    return lengths[-1], starts[-1], longest, longest_start
+    for line_id, failed in zip(lines["line_id"], lines["failed"]):
+        if not failed:
+            run, run_start = 0, 0
+            continue
+        run, run_start = run + 1, run_start if run else line_id
+        if run > longest:
+            longest, longest_start = run, run_start
+    return run, run_start, longest, longest_start
+
+
+def _streaks_if_any(lines: Mapping[str, Iterable], state: tuple | None) -> tuple | None:
+    """Addresses that never failed, most of them as a rule, need no state."""
+    streaks = extend_streaks(lines, state)
+    return streaks if streaks[2] else None
 
 
 def _longest(rows: DataFrame) -> DataFrame:
@@ -126,8 +125,8 @@ def error_streaks(access_lines: DataFrame, output_dir: str, checkpoint: str, pro
     lines = access_lines.where(F.size(f) > STATUS_FIELD).select(
         field(f, ACCESS_IP_FIELD).alias("ip"), "line_id", failed.alias("failed")
     )
-    streaks = fold_by_key(lines, ["ip"], ["line_id"], extend_streaks, RUN_SCHEMA)
-    found = streaks.where("failures > 0").select("ip", "failures", "first_line_id")
+    streaks = fold_by_key(lines, ["ip"], ["line_id"], _streaks_if_any, RUN_SCHEMA)
+    found = streaks.select("ip", "failures", "first_line_id")
     writer = found.writeStream.outputMode("update").foreachBatch(streak_table(output_dir).add)
     return run_until_caught_up(writer.option("checkpointLocation", checkpoint), processing_time)
 

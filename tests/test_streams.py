@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from logloom.session import fresh_dir
 from logloom.streaming import message_log, sources, traffic
 from logloom.streaming.batch_table import BatchTable, PublishedTable
+from logloom.streaming.keyed_state import fold_by_key
 
 
 def streaks(lines):
@@ -48,6 +49,32 @@ def test_error_streaks_survive_a_restart(spark):
     assert found == streaks(lines)
 
 
+def test_many_keys_share_few_store_entries(spark):
+    schema = "zone long, key string, n long"
+    root = fresh_dir(spark, "folded")
+    landing, out, checkpoint = (os.path.join(root, name) for name in ("landing", "out", "checkpoint"))
+    big = 2**60 + 1
+    first = [(f"k{i}", big + i) for i in range(300)] + [(None, 5), ("", 6), ("gone", 1), ("k0", None), ("k0", 3)]
+    second = [("k1", 2), ("k1", 1), (None, 7), ("gone", 0)]
+
+    def append(rows, state):
+        return None if 0 in rows["n"] else ((state[0] if state else []) + rows["n"],)
+
+    for batch_id, rows in enumerate([first, second]):
+        zoned = [(big if key else None, key, n) for key, n in rows]
+        spark.createDataFrame(zoned, schema).coalesce(1).write.mode("append").parquet(landing)
+        lines = sources.file_records(spark, landing, schema)
+        folded = fold_by_key(lines, ["zone", "key"], ["n"], append, "seen array<long>", shards=8)
+        writer = folded.writeStream.outputMode("update").foreachBatch(lambda b, i: b.write.parquet(f"{out}/{i}"))
+        query = sources.run_until_caught_up(writer.option("checkpointLocation", checkpoint))
+        entries = max(p["stateOperators"][0]["numRowsTotal"] for p in query.recentProgress)
+        assert 0 < entries <= 8
+    found = [{(r.zone, r.key): r.seen for r in spark.read.parquet(f"{out}/{i}").collect()} for i in range(2)]
+    singles = {(big, f"k{i}"): [big + i] for i in range(1, 300)}
+    assert found[0] == singles | {(None, None): [5], (None, ""): [6], (big, "gone"): [1], (big, "k0"): [3, big, None]}
+    assert found[1] == {(big, "k1"): [big + 1, 1, 2], (None, None): [5, 7]}
+
+
 def test_message_log_is_read_once_from_given_offsets(spark):
     schema = "topic string, part int, pos long, ts timestamp_ntz, msg_key string, value string"
     rows = spark.range(300).select(
