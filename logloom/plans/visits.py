@@ -30,12 +30,14 @@ PATH_FIELD = 3
 def parse_visit_urls(visit_lines: DataFrame) -> DataFrame:
     """Every line with ``subject``, ``teacher`` and ``valid``; malformed lines flagged.
 
-    ``line_id`` is kept when the input has one (plain text streams do not).
+    ``line_id`` is kept when the input has one (plain text streams do not).  The fields
+    are a column of their own, so that a line is not split again wherever they are used.
     """
-    f = split_fields("value", "/")
+    kept = [c for c in ("line_id",) if c in visit_lines.columns]
+    f = F.col("fields")
     valid = F.coalesce(F.size(f) >= VISIT_MIN_FIELDS, F.lit(False))
-    return visit_lines.select(
-        *[c for c in ("line_id",) if c in visit_lines.columns],
+    return visit_lines.select(*kept, split_fields("value", "/").alias("fields")).select(
+        *kept,
         F.when(valid, F.substring_index(field(f, HOST_FIELD), ".", 1)).alias("subject"),
         F.when(valid, field(f, PATH_FIELD)).alias("teacher"),
         valid.alias("valid"),
