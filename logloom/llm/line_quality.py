@@ -133,9 +133,8 @@ def host_lines(docs: DataFrame) -> DataFrame:
 def common_lines(docs: DataFrame, limits: QualityLimits) -> DataFrame:
     """For each text with common lines: ``cut_key``, their characters and their keys as ``common``."""
     lines = staged(host_lines(docs), "lines")
-    often = lines.groupBy("source", F.col("line").alias("often")).agg(
-        F.countDistinct("text_key").alias("holders"), F.max("words").alias("words")
-    )
+    # A line's key tells its host and its words, so these need not travel with every line that is counted.
+    often = lines.groupBy(F.col("line").alias("often")).agg(F.countDistinct("text_key").alias("holders"))
     often = staged(often.where(F.col("holders") >= limits.line_texts), "frequent-lines")
     known = lines.groupBy(F.col("mark").alias("known")).agg(F.countDistinct("text_key").alias("texts"))
     known = staged(known.where(F.col("texts") >= limits.line_texts).select("known"), "frequent-marks")
@@ -143,14 +142,15 @@ def common_lines(docs: DataFrame, limits: QualityLimits) -> DataFrame:
     texts = (
         lines.join(known, F.col("mark") == F.col("known"), "left")
         .join(often.select("often"), F.col("line") == F.col("often"), "left")
-        .groupBy("text_key")
+        .groupBy("source", "text_key")
         .agg(
             (F.sum(F.when(F.col("known").isNull(), F.col("chars")).otherwise(0)) / F.sum("chars")).alias("own"),
-            F.collect_list(F.when(F.col("often").isNotNull(), F.struct("line", "chars"))).alias("shared"),
+            F.collect_list(F.when(F.col("often").isNotNull(), F.struct("line", "chars", "words"))).alias("shared"),
         )
     )
     texts = staged(texts.where(F.size("shared") > 0), "texts-with-frequent-lines")
-    around = texts.select("own", F.explode(F.array_distinct("shared.line")).alias("line")).groupBy("line").agg(F.avg("own").alias("own"))
+    different = F.array_distinct(F.arrays_zip("shared.line", "shared.words"))
+    around = texts.select("source", "own", F.inline(different).alias("line", "words")).groupBy("source", "line", "words").agg(F.avg("own").alias("own"))
     hosts = docs.groupBy(F.col("source").alias("host")).agg(F.countDistinct(text_key()).alias("texts"))
     common = often.join(around, F.col("often") == F.col("line")).join(hosts, F.col("source").eqNullSafe(F.col("host")))
     holders, texts_of_host = F.col("holders"), F.col("texts")

@@ -8,8 +8,10 @@ import numpy as np
 import pytest
 
 from logloom.llm import licences, line_quality, personal_data, simhash
+from logloom.llm.storage import staged
 from tests.llm import plain
 from tests.llm.conftest import sentence, table
+from tests.plan_columns import shuffled_types
 
 
 def test_quality_measures(odd_docs, odd_rows, no_docs):
@@ -73,6 +75,25 @@ def test_short_lines_of_good_texts_stay(spark):
     assert {r.doc_id: r.text for r in line_quality.keep_good_texts(docs).collect()} == {i: t for i, t, _ in rows}
 
 
+def test_hosts_are_told_apart_while_their_lines_are_counted(spark, monkeypatch):
+    """Made-up texts of three hosts, one without a name, that share a notice; each text comes twice."""
+    rng = random.Random(14)
+    shuffled = {}
+
+    def watched(df, name):
+        shuffled[name] = shuffled_types(df._jdf.queryExecution().executedPlan())
+        return staged(df, name)
+
+    monkeypatch.setattr(line_quality, "staged", watched)
+    notice = "All rights reserved " + sentence(rng, 10)
+    holders = {"a": 30, None: 25, "b": 19}
+    rows = [(f"{host}{i}", sentence(rng, 80) + f"\n{notice}\n{notice.upper()}" * (i < n), host) for host, n in holders.items() for i in range(60)]
+    docs = spark.createDataFrame(rows + rows, "doc_id string, text string, source string")
+    cut = sorted((r.doc_id, r.cut_chars) for r in line_quality.quality_report(docs).collect())
+    assert cut == sorted((i, 2 * len(notice) * (notice in t and host != "b")) for i, t, host in rows + rows)
+    assert shuffled["frequent-lines"] and not any("string" in types for types in shuffled["frequent-lines"])
+
+
 def test_near_duplicates(odd_docs, odd_rows, no_docs):
     marks = {i: plain.fingerprint(t) for i, t, _ in odd_rows}
     roots = plain.groups(marks, 2)
